@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remotewell import streaming
 from remotewell.operators.joins import CheckedDimension, check_dimension
-from remotewell.plans import extract, indicators, profile, survey
+from remotewell.plans import etl, extract, indicators, load, profile, survey
+from remotewell.session import run_dir
 from remotewell.sources import tables
 
 
@@ -258,3 +260,77 @@ def regional_overview(spark: SparkSession, folder: str) -> DataFrame:
     dim = _dim(spark, folder)
     staffing = indicators.staffing_means(_facts(spark, folder), dim)
     return survey.regional_overview(_survey(spark, folder), staffing, dim)
+
+
+# Jobs that write: streams, the load and the full run.  Output goes to a fresh
+# folder under the session's shared work folder.
+
+def _stream_result(query, path: str, spark: SparkSession) -> DataFrame:
+    query.awaitTermination()
+    return spark.read.parquet(path)
+
+
+def survey_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_dir(spark, "survey_stream_ingest")
+    query = streaming.survey_ingest(spark, tables.table_path(folder, tables.SURVEY),
+                                    f"{run}/table", f"{run}/checkpoint")
+    return _stream_result(query, f"{run}/table", spark)
+
+
+def survey_stream_regional_wellness(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_dir(spark, "survey_stream_regional_wellness")
+    query = streaming.survey_regional_wellness(spark, tables.table_path(folder, tables.SURVEY),
+                                               f"{run}/table", f"{run}/checkpoint")
+    return _stream_result(query, f"{run}/table", spark)
+
+
+def indicator_payload_stream_extract(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_dir(spark, "indicator_payload_stream_extract")
+    query = streaming.payload_extract(spark, tables.table_path(folder, tables.PAYLOADS),
+                                      f"{run}/table", f"{run}/checkpoint")
+    return _stream_result(query, f"{run}/table", spark)
+
+
+def load_gate_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_gate_enriched(enriched_survey(spark, folder))
+
+
+def load_gate_workforce(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_gate_workforce(workforce_by_country_year(spark, folder))
+
+
+def _results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {
+        "enriched_survey": enriched_survey(spark, folder),
+        "industry_breakdown": industry_breakdown(spark, folder),
+        "regional_overview": regional_overview(spark, folder),
+        "workforce_by_country_year": workforce_by_country_year(spark, folder),
+        "legislation_by_country_year": legislation_by_country_year(spark, folder),
+        "life_expectancy_at_60": life_expectancy_at_60(spark, folder),
+    }
+
+
+def _process_database(name: str) -> tuple[str, dict[str, str]]:
+    """An embedded in-memory database visible only to this Spark process (local mode)."""
+    return (f"jdbc:derby:memory:{name};create=true",
+            {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+def load_tables(spark: SparkSession, folder: str, url: str | None = None,
+                properties: dict[str, str] | None = None) -> DataFrame:
+    """Gate and load the six result tables; without ``url`` the target is an in-process database."""
+    run = run_dir(spark, "load_tables")
+    if url is None:
+        url, properties = _process_database("load_" + run.rsplit("-", 1)[-1])
+    return load.load_tables(spark, _results(spark, folder), url, properties or {}, run,
+                            create_missing=True)
+
+
+def full_etl_run(spark: SparkSession, folder: str, url: str | None = None,
+                 properties: dict[str, str] | None = None) -> DataFrame:
+    """Extract, clean, profile, report, export and load; returns what was written."""
+    run = run_dir(spark, "full_etl_run")
+    if url is None:
+        url, properties = _process_database("etl_" + run.rsplit("-", 1)[-1])
+    return etl.full_etl_run(spark, _survey(spark, folder), _facts(spark, folder), _payloads(spark, folder),
+                            _dim(spark, folder), run, url, properties or {}, create_missing=True)

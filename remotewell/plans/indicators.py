@@ -10,7 +10,7 @@ does) therefore costs nothing extra: its rows are combined before they move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remotewell.functions import (ASCII_SPACE, UNKNOWN_REGION, leading_number, round_even,
@@ -41,6 +41,30 @@ LEGISLATION_CODE = "MH_3"
 YES_NO_CODES = ("MH_1", "MH_3")
 LIFE_EXPECTANCY_CODE = "WHOSIS_000015"
 
+TYPED_COLUMNS = ("year_int", "value_num", "value_flag", "value_leading")
+
+
+def parsed(facts: DataFrame, name: str) -> Column:
+    """A parsed form of the store's text: reused when ``facts`` already carries it.
+
+    The full job stores the typed table once (see ``typed_store``) and every
+    report then reads the typed columns instead of parsing the text again.
+    """
+    if name in facts.columns:
+        return F.col(name)
+    parsers = {"value_num": lambda: to_number("value"), "year_int": lambda: to_int("year"),
+               "value_flag": lambda: yes_no_flag("value"), "value_leading": lambda: leading_number("value")}
+    return parsers[name]()
+
+
+def typed_store(facts: DataFrame) -> DataFrame:
+    """Every store column plus the four parsed columns; the form the full job keeps."""
+    return facts.select(*[c for c in facts.columns], *[parsed(facts, n).alias(n) for n in TYPED_COLUMNS])
+
+
+def raw_columns(facts: DataFrame) -> list[str]:
+    return [c for c in facts.columns if c not in TYPED_COLUMNS]
+
 
 def typed_facts(facts: DataFrame) -> DataFrame:
     """The store with its year and value parsed once into typed columns.
@@ -49,18 +73,13 @@ def typed_facts(facts: DataFrame) -> DataFrame:
     as 1/0; value_leading: the unsigned number opening the text.
     """
     return facts.select(
-        "fact_id", "code", "country",
-        to_int("year").alias("year_int"),
-        "sex", "value",
-        to_number("value").alias("value_num"),
-        yes_no_flag("value").alias("value_flag"),
-        leading_number("value").alias("value_leading"),
-    )
+        "fact_id", "code", "country", parsed(facts, "year_int").alias("year_int"), "sex", "value",
+        *[parsed(facts, n).alias(n) for n in ("value_num", "value_flag", "value_leading")])
 
 
 def facts_with_region(facts: DataFrame, dim: CheckedDimension) -> DataFrame:
     """Every store row, unchanged, with the region of its exactly matching country."""
-    return lookup(facts, dim).select(*facts.columns, "region")
+    return lookup(facts, dim).select(*raw_columns(facts), "region")
 
 
 def country_region_lookup(facts: DataFrame, dim: CheckedDimension) -> DataFrame:
@@ -108,7 +127,7 @@ def region_coverage(facts: DataFrame, dim: CheckedDimension, sample_size: int =
 
 def indicator_by_region_sex(facts: DataFrame, dim: CheckedDimension) -> DataFrame:
     """Mean strict-number value per (region, sex, code); rows without region or sex dropped."""
-    rows = facts.select("country", "sex", "code", to_number("value").alias("value_num"))
+    rows = facts.select("country", "sex", "code", parsed(facts, "value_num").alias("value_num"))
     return (lookup(rows, dim)
             .where(F.col("region").isNotNull() & F.col("sex").isNotNull())
             .groupBy("region", "sex", "code")
@@ -117,7 +136,7 @@ def indicator_by_region_sex(facts: DataFrame, dim: CheckedDimension) -> DataFram
 
 def indicator_by_year(facts: DataFrame) -> DataFrame:
     """Mean strict-number value per (whole-number year, code) over all countries."""
-    rows = facts.select(to_int("year").alias("year"), "code", to_number("value").alias("value_num"))
+    rows = facts.select(parsed(facts, "year_int").alias("year"), "code", parsed(facts, "value_num").alias("value_num"))
     return (rows.where(F.col("year").isNotNull())
             .groupBy("year", "code").agg(F.avg("value_num").alias("value")))
 
@@ -129,7 +148,7 @@ def region_indicator_means(facts: DataFrame, dim: CheckedDimension) -> DataFrame
     code, so every column exists even when a code has no rows.
     """
     rows = (facts.where(F.col("code").isin(*REPORT_CODES))
-            .select("country", "code", to_number("value").alias("value_num")))
+            .select("country", "code", parsed(facts, "value_num").alias("value_num")))
     return (lookup(rows, dim).where(F.col("region").isNotNull())
             .groupBy("region").agg(*conditional_means("region", REPORT_CODES)))
 
@@ -137,7 +156,7 @@ def region_indicator_means(facts: DataFrame, dim: CheckedDimension) -> DataFrame
 def staffing_means(facts: DataFrame, dim: CheckedDimension) -> DataFrame:
     """Unrounded mean psychologists, psychiatrists and nurses per 100 000 per region."""
     rows = (facts.where(F.col("code").isin(*STAFFING_CODES))
-            .select("country", "code", to_number("value").alias("value_num")))
+            .select("country", "code", parsed(facts, "value_num").alias("value_num")))
     return (lookup(rows, dim).where(F.col("region").isNotNull())
             .groupBy("region").agg(*conditional_means("region", STAFFING_CODES)))
 
@@ -151,8 +170,8 @@ def staffing_by_region(facts: DataFrame, dim: CheckedDimension) -> DataFrame:
 def workforce_by_country_year(facts: DataFrame) -> DataFrame:
     """Unrounded mean psychiatrists, nurses and psychologists per exact country and year."""
     rows = (facts.where(F.col("code").isin(*WORKFORCE_CODES))
-            .select("country", to_int("year").alias("year"), "code",
-                    to_number("value").alias("value_num")))
+            .select("country", parsed(facts, "year_int").alias("year"), "code",
+                    parsed(facts, "value_num").alias("value_num")))
     return (rows.where(F.col("country").isNotNull() & F.col("year").isNotNull())
             .groupBy("country", "year").agg(*conditional_means("country", WORKFORCE_CODES)))
 
@@ -164,7 +183,7 @@ def legislation_by_country_year(facts: DataFrame) -> DataFrame:
     whole-number year, are dropped.
     """
     rows = (facts.where(F.col("code") == LEGISLATION_CODE)
-            .select("country", to_int("year").alias("year"), yes_no_flag("value").alias("flag")))
+            .select("country", parsed(facts, "year_int").alias("year"), parsed(facts, "value_flag").alias("flag")))
     return (rows.where(F.col("flag").isNotNull() & F.col("country").isNotNull()
                        & F.col("year").isNotNull())
             .groupBy("country", "year").agg(F.max("flag").cast("int").alias("has_legislation")))
@@ -176,20 +195,21 @@ def life_expectancy_at_60(facts: DataFrame, dim: CheckedDimension) -> DataFrame:
     Not aggregated: sex is dropped, so (country, year) may repeat.
     """
     rows = (facts.where(F.col("code") == LIFE_EXPECTANCY_CODE)
-            .select("country", "year", leading_number("value").alias("life_expectancy_60"))
+            .select("country", "year", parsed(facts, "year_int").alias("year_int"),
+                    parsed(facts, "value_leading").alias("life_expectancy_60"))
             .where(F.col("life_expectancy_60").isNotNull() & F.col("country").isNotNull()
                    & F.col("year").isNotNull() & (F.col("year") != "")))
     return (lookup(rows, dim)
-            .select("country", to_int("year").alias("year"), "life_expectancy_60",
+            .select("country", F.col("year_int").alias("year"), "life_expectancy_60",
                     F.coalesce("region", F.lit(UNKNOWN_REGION)).alias("region")))
 
 
 def life_expectancy_step_counts(facts: DataFrame) -> DataFrame:
     """Rows left after each cleaning step of the life-expectancy table, in one pass."""
     selected = F.col("code") == LIFE_EXPECTANCY_CODE
-    parsed = selected & leading_number("value").isNotNull()
-    complete = parsed & F.col("country").isNotNull() & F.col("year").isNotNull() & (F.col("year") != "")
-    counts = facts.agg(F.count_if(selected).alias("selected"), F.count_if(parsed).alias("parsed"),
+    has_number = selected & parsed(facts, "value_leading").isNotNull()
+    complete = has_number & F.col("country").isNotNull() & F.col("year").isNotNull() & (F.col("year") != "")
+    counts = facts.agg(F.count_if(selected).alias("selected"), F.count_if(has_number).alias("parsed"),
                        F.count_if(complete).alias("complete"))
     steps = [F.struct(F.lit(s).alias("step"), F.col(s).alias("rows")) for s in ("selected", "parsed", "complete")]
     return counts.select(F.inline(F.array(*steps)))
@@ -198,8 +218,8 @@ def life_expectancy_step_counts(facts: DataFrame) -> DataFrame:
 def indicator_value_kinds(facts: DataFrame) -> DataFrame:
     """Per code, how many values are missing, numbers, yes/no, leading-number text or other."""
     v = F.col("value")
-    numeric = to_number(v).isNotNull()
-    yes_no = yes_no_flag(v).isNotNull()
+    numeric = parsed(facts, "value_num").isNotNull()
+    yes_no = parsed(facts, "value_flag").isNotNull()
     leading = v.rlike("^" + ASCII_SPACE + "*[0-9]")
     return facts.groupBy("code").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -215,7 +235,7 @@ def yes_no_values(facts: DataFrame) -> DataFrame:
     """Each distinct raw MH_1 / MH_3 text with its row count and the flag it yields."""
     return (facts.where(F.col("code").isin(*YES_NO_CODES))
             .groupBy("code", "value").agg(F.count(F.lit(1)).alias("rows"))
-            .select("code", "value", "rows", yes_no_flag("value").alias("flag")))
+            .select("code", "value", "rows", parsed(facts, "value_flag").alias("flag")))
 
 
 # Reference SQL (DuckDB) for the reports above, over views named after the tables.

@@ -1,0 +1,126 @@
+"""Structured Streaming jobs over arriving survey rows and feed payloads.
+
+All three read the source folder as a file stream with a declared schema,
+keep their progress in a checkpoint folder, and write through sinks that are
+exactly-once across restarts: a stopped job restarted on the same
+checkpoint neither loses nor repeats rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from remotewell.functions import RATING_MAX, round_even
+from remotewell.plans.extract import EXTRACT_INDICATORS_SQL, OBSERVATION_COLUMNS, flatten_usable
+from remotewell.sources import store
+from remotewell.sources.tables import PAYLOADS_SCHEMA, SURVEY_SCHEMA
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The path to stream from: a folder as is, a single file through a glob matching only it.
+
+    File streams watch folders for new files; a table stored as one file is
+    read through a one-character glob so the stream still sees exactly it.
+    """
+    fs, hpath = store.filesystem(spark, path)
+    if fs.getFileStatus(hpath).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _read(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(stream_path(spark, path))
+
+
+def _trigger(writer, once: bool, interval: str):
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+
+
+def survey_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
+                  once: bool = True, interval: str = "1 minute",
+                  max_files: int | None = None) -> StreamingQuery:
+    """Append arriving survey rows, unchanged, to a table partitioned by UTC receive date.
+
+    Late rows are appended whenever they arrive: partitioning by the receive
+    date, not the submission date, means no partition is ever closed.
+    """
+    rows = _read(spark, source, SURVEY_SCHEMA, max_files).withColumn(
+        "received_date", utc_date("received_at"))
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .partitionBy("received_date").option("checkpointLocation", checkpoint))
+    return _trigger(writer, once, interval).start(table)
+
+
+def regional_wellness_state(rows: DataFrame) -> DataFrame:
+    """Running per-region counters: responses, and exact integer sums for the mean index."""
+    b, i, s = F.col("balance_rating"), F.col("isolation_rating"), F.col("support_rating")
+    complete = b.isNotNull() & i.isNotNull() & s.isNotNull()
+    return (rows.where(F.col("region").isNotNull()).groupBy("region").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.sum(F.when(complete, b.cast("long") - i + s)).alias("rating_sum"),
+        F.count_if(complete).alias("complete_rows")))
+
+
+def regional_wellness_view(state: DataFrame) -> DataFrame:
+    """Region, responses and the mean wellness index (two decimals) from the counters."""
+    n = F.col("complete_rows")
+    mean = F.try_divide(F.col("rating_sum") + F.lit(RATING_MAX) * n, F.lit(3 * RATING_MAX) * n)
+    return state.select("region", "responses", round_even(mean, 2).alias("wellness_index"))
+
+
+def survey_regional_wellness(spark: SparkSession, source: str, table: str, checkpoint: str,
+                             once: bool = True, interval: str = "1 minute",
+                             max_files: int | None = None) -> StreamingQuery:
+    """Keep a per-region response count and mean wellness index up to date.
+
+    The counters live in the checkpointed state store; after every batch the
+    complete current result replaces the output table, so a replayed batch
+    rewrites the same rows rather than counting twice.
+    """
+    state = regional_wellness_state(_read(spark, source, SURVEY_SCHEMA, max_files))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        regional_wellness_view(batch).write.mode("overwrite").parquet(table)
+
+    writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, once, interval).start()
+
+
+def payload_extract(spark: SparkSession, source: str, table: str, checkpoint: str,
+                    once: bool = True, interval: str = "1 minute",
+                    max_files: int | None = None) -> StreamingQuery:
+    """Flatten arriving feed payloads and append their observation rows to the long table."""
+    rows = flatten_usable(_read(spark, source, PAYLOADS_SCHEMA, max_files)).select(*OBSERVATION_COLUMNS)
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, once, interval).start(table)
+
+
+# Reference SQL (DuckDB): the final result once the whole source has been read.
+
+SURVEY_STREAM_INGEST_SQL = """
+SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS received_date FROM survey_responses
+"""
+
+SURVEY_STREAM_REGIONAL_WELLNESS_SQL = """
+SELECT region, count(*)::BIGINT AS responses,
+       round_even(avg((balance_rating / 5.0 + (1 - isolation_rating / 5.0) + support_rating / 5.0) / 3.0) * 100, 0)
+           / 100 AS wellness_index
+FROM survey_responses WHERE region IS NOT NULL GROUP BY region
+"""
+
+INDICATOR_PAYLOAD_STREAM_EXTRACT_SQL = EXTRACT_INDICATORS_SQL
