@@ -19,6 +19,16 @@ ASCII_SPACE = r"[ \t\n\r\f\x0B]"
 # controls and NEL.  Used where text answers may carry tabs or no-break spaces.
 UNICODE_SPACE = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
 
+# The same White_Space characters listed out: tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space
+# mark, en quad through hair space, line separator, paragraph separator,
+# narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A whole decimal number (optional sign, point and exponent) or a signed
 # infinity in any case, with surrounding ASCII white space allowed.
 NUMBER_PATTERN = (
@@ -61,7 +71,7 @@ def strip_ascii(c: Column | str) -> Column:
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs, no-break spaces...)."""
-    return F.regexp_replace(_col(c), r"^" + UNICODE_SPACE + r"+|" + UNICODE_SPACE + r"+$", "")
+    return F.btrim(_col(c), F.lit(UNICODE_SPACE_CHARS))
 
 
 def to_number(c: Column | str) -> Column:
@@ -71,7 +81,8 @@ def to_number(c: Column | str) -> Column:
     though a plain cast would accept some of them.
     """
     c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), strip_ascii(c).try_cast("double"))
+    # Spark's cast itself ignores surrounding ASCII white space.
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def whole_int(d: Column) -> Column:
@@ -94,12 +105,11 @@ def yes_no_flag(c: Column | str) -> Column:
 
 
 def leading_number(c: Column | str) -> Column:
-    """The unsigned number that opens the text, as a double, else null."""
-    c = _col(c)
-    return F.when(
-        c.rlike(LEADING_NUMBER_PATTERN),
-        F.regexp_extract(c, LEADING_NUMBER_PATTERN, 1).try_cast("double"),
-    )
+    """The unsigned number that opens the text, as a double, else null.
+
+    A text without one extracts as '', which does not cast.
+    """
+    return F.regexp_extract(_col(c), LEADING_NUMBER_PATTERN, 1).try_cast("double")
 
 
 def round_even(c: Column | str, digits: int = 2) -> Column:

@@ -227,26 +227,28 @@ def approx_quartiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
-def approx_distinct_counts(df: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, exact_below: int = 1000, lg_k: int = 14) -> DataFrame:
     """Approximate distinct non-missing values per column, exact for small domains.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every
-    column in one pass.  Columns whose estimate is below ``exact_below`` are then
-    counted exactly; that second pass is cheap because those columns have few
-    values, and it makes small domains exact rather than estimated.
+    One pass builds a HyperLogLog sketch per column (2^lg_k buckets, about
+    0.8% relative error at lg_k=14).  Sketches are mergeable objects, so the
+    partial aggregation stays small however many rows a task sees.  Columns
+    whose estimate is below ``exact_below`` are then counted exactly in a
+    second pass whose sets are bounded by that same limit.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = list(df.columns)
-    aggs = [F.approx_count_distinct(_comparable_text(c, types[c]), rsd).alias(f"_{i}")
-            for i, c in enumerate(cols)]
-    estimates = df.agg(*aggs).first()
-    small = [c for i, c in enumerate(cols) if estimates[f"_{i}"] < exact_below]
+    estimates = df.agg(*[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_comparable_text(c, types[c]), lg_k)),
+                   F.lit(0)).alias(f"_{i}")
+        for i, c in enumerate(cols)]).first()
+    small = [(i, c) for i, c in enumerate(cols) if estimates[f"_{i}"] < exact_below]
     exact = {}
     if small:
-        rows = (value_counts(df, small).groupBy("column").agg(F.count(F.lit(1)).alias("d")).collect())
-        exact = {r["column"]: r["d"] for r in rows}
-    result = [(c, int(exact.get(c, 0)) if c in small else int(estimates[f"_{i}"]))
-              for i, c in enumerate(cols)]
+        row = df.agg(*[F.size(F.collect_set(_comparable_text(c, types[c]))).alias(f"_{i}")
+                       for i, c in small]).first()
+        exact = {c: row[f"_{i}"] for i, c in small}
+    result = [(c, int(exact[c]) if c in exact else int(estimates[f"_{i}"])) for i, c in enumerate(cols)]
     return _spark(df).createDataFrame(result, "column string, distinct_approx bigint")
 
 

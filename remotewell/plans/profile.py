@@ -7,7 +7,7 @@ counter is computed in a single distributed pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remotewell.operators import profiling as p
@@ -64,22 +64,59 @@ def quality_profile(survey: DataFrame) -> DataFrame:
     """One row per column: type, missing and distinct counts, statistics, top value,
     infinities and negatives, plus the table's duplicate-row count on every row.
 
-    The pieces are small per-column tables joined on the column name.
+    Three distributed passes: one aggregation for every per-column counter and
+    numeric statistic, one (column, value) count shared by the distinct counts
+    and the most frequent values, and one grouping of whole rows for
+    duplicates.  The per-column results are joined on the column name.
     """
-    catalog = p.column_catalog(survey)
-    nulls = p.null_counts(survey)
-    distinct = p.distinct_counts(survey)
-    numeric = p.numeric_describe(survey)
-    categorical = p.categorical_describe(survey).select("column", "top", "freq")
-    inf = p.infinite_counts(survey)
-    neg = p.negative_counts(survey)
+    types = {f.name: f.dataType for f in survey.schema.fields}
+    numeric = set(p.numeric_columns(survey))
+    text = set(p.text_columns(survey))
+    null_bigint = F.lit(None).cast("bigint")
+    null_double = F.lit(None).cast("double")
+
+    def counters(c: str) -> dict[str, Column]:
+        floating = p.is_floating(types[c])
+        x = F.col(c).cast("double")
+        if floating:
+            x = F.when(~F.isnan(x), x)
+        out = {"nulls": F.count_if(p.is_missing(F.col(c), floating))}
+        if c in numeric:
+            out.update({
+                "count": F.count(x), "mean": p.non_nan(F.avg(x)), "std": p.non_nan(F.stddev_samp(x)),
+                "min": F.min(x), "_q": F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))),
+                "max": F.max(x),
+                "infinities": (F.count_if(F.abs(x) == F.lit(float("inf"))) if floating
+                               else F.lit(0).cast("bigint")),
+                "negatives": F.count_if(F.col(c) < 0)})
+        else:
+            out.update({
+                "count": null_bigint, "mean": null_double, "std": null_double, "min": null_double,
+                "_q": F.lit(None).cast("array<double>"), "max": null_double,
+                "infinities": null_bigint, "negatives": null_bigint})
+        return out
+
+    cols = survey.columns
+    names = ["nulls", "count", "mean", "std", "min", "_q", "max", "infinities", "negatives"]
+    one = survey.agg(*[expr.alias(f"_{i}_{n}") for i, c in enumerate(cols) for n, expr in counters(c).items()])
+    rows = [F.struct(F.lit(c).alias("column"), *[F.col(f"_{i}_{n}").alias(n) for n in names])
+            for i, c in enumerate(cols)]
+    stats = one.select(F.inline(F.array(*rows)))
+
+    values = p.value_counts(survey).groupBy("column").agg(
+        F.count(F.lit(1)).alias("distinct"),
+        F.min_by(F.col("value"), F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("_top"),
+        F.max("n").alias("_freq"))
+    is_text = F.col("column").isin(*text) if text else F.lit(False)
     dups = p.duplicate_summary(survey).select("duplicate_rows").scalar()
-    out = (catalog.join(nulls, "column", "left").join(distinct, "column", "left")
-           .join(numeric, "column", "left").join(categorical, "column", "left")
-           .join(inf, "column", "left").join(neg, "column", "left"))
+    out = (p.column_catalog(survey).join(stats, "column", "left").join(values, "column", "left"))
+    q = F.col("_q")
     return out.select(
-        "column", "data_type", "nulls", "distinct", "count", "mean", "std", "min", "q25", "q50",
-        "q75", "max", "top", "freq", "infinities", "negatives", dups.alias("duplicate_rows"))
+        "column", "data_type", "nulls", F.coalesce("distinct", F.lit(0).cast("bigint")).alias("distinct"),
+        "count", "mean", "std", "min", p.non_nan(q[0]).alias("q25"), p.non_nan(q[1]).alias("q50"),
+        p.non_nan(q[2]).alias("q75"), "max",
+        F.when(is_text, F.col("_top")).alias("top"), F.when(is_text, F.col("_freq")).alias("freq"),
+        "infinities", "negatives", dups.alias("duplicate_rows"))
 
 
 def indicator_store_profile(facts: DataFrame) -> DataFrame:
