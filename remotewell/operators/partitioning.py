@@ -1,0 +1,21 @@
+"""Parallelism for CPU-heavy per-row work.
+
+A table stored as few large files (or one unsplittable row group) is read
+by few tasks.  For cheap per-row work that is fine, but parsing JSON bodies
+of hundreds of kilobytes would then run on a handful of cores.  ``spread``
+redistributes such input evenly before the heavy step.  On a large table,
+which already has at least one partition per core, it changes nothing and
+adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` (default: the cluster's cores) partitions."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
