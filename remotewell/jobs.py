@@ -119,6 +119,14 @@ def yes_no_values(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.yes_no_values(_facts(spark, folder))
 
 
+def indicator_country_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.indicator_country_coverage(_facts(spark, folder))
+
+
+def staffing_trend_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.staffing_trend_by_region(_facts(spark, folder), _dim(spark, folder))
+
+
 def indicator_store_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.indicator_store_profile(_facts(spark, folder))
 
@@ -235,6 +243,10 @@ def wellness_by_industry(spark: SparkSession, folder: str) -> DataFrame:
     return survey.wellness_by_industry(_survey(spark, folder))
 
 
+def wellness_by_work_location(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.wellness_by_work_location(_survey(spark, folder))
+
+
 def regional_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return survey.regional_ratings(_survey(spark, folder))
 

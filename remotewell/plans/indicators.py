@@ -238,6 +238,46 @@ def yes_no_values(facts: DataFrame) -> DataFrame:
             .select("code", "value", "rows", parsed(facts, "value_flag").alias("flag")))
 
 
+def indicator_country_coverage(facts: DataFrame) -> DataFrame:
+    """Per code and whole-number year: rows, countries, and countries reporting a usable number.
+
+    Shows where a mean rests on few countries.  Two partial aggregations:
+    per (code, year, country) first, so a country with many rows is reduced
+    to one before the per-year count.
+    """
+    rows = (facts.select("code", "country", parsed(facts, "year_int").alias("year"),
+                         parsed(facts, "value_num").alias("value_num"))
+            .where(F.col("year").isNotNull()))
+    per_country = rows.groupBy("code", "year", "country").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(F.col("value_num").isNotNull()).alias("_usable"))
+    return per_country.groupBy("code", "year").agg(
+        F.sum("_rows").alias("rows"),
+        F.count("country").alias("countries"),
+        F.count_if(F.col("country").isNotNull() & F.col("_usable")).alias("reporting_countries"))
+
+
+def staffing_trend_by_region(facts: DataFrame, dim: CheckedDimension) -> DataFrame:
+    """Per region and year: mean staffing per 100 000 and the change from the region's previous year.
+
+    Means are over the strict numbers of MH_6, MH_7 and MH_9 of the region's
+    countries; the previous year is the region's nearest earlier year with
+    any staffing record.  The window runs over the per-(region, year) means,
+    never over store rows.  Values are rounded to two places after the change
+    is taken.
+    """
+    rows = (facts.where(F.col("code").isin(*STAFFING_CODES))
+            .select("country", parsed(facts, "year_int").alias("year"), "code",
+                    parsed(facts, "value_num").alias("value_num")))
+    means = (lookup(rows, dim).where(F.col("region").isNotNull() & F.col("year").isNotNull())
+             .groupBy("region", "year").agg(*conditional_means("region", WORKFORCE_CODES)))
+    w = Window.partitionBy("region").orderBy("year")
+    cols = list(WORKFORCE_CODES.values())
+    return means.select(
+        "region", "year",
+        *[round_even(c, 2).alias(c) for c in cols],
+        *[round_even(F.col(c) - F.lag(c).over(w), 2).alias(f"{c}_change") for c in cols])
+
+
 # Reference SQL (DuckDB) for the reports above, over views named after the tables.
 
 _REGION_JOIN = "LEFT JOIN country_regions r ON f.country = r.country"
@@ -360,3 +400,31 @@ SELECT code, value, count(*)::BIGINT AS rows, {q.yes_no_flag('value')} AS flag
 FROM indicator_facts WHERE code IN ('MH_1', 'MH_3')
 GROUP BY code, value
 """
+
+INDICATOR_COUNTRY_COVERAGE_SQL = f"""
+WITH r AS (SELECT code, country, {q.to_int('year')} AS year, {q.to_number('value')} AS v FROM indicator_facts),
+c AS (SELECT code, year, country, count(*) AS n, bool_or(v IS NOT NULL) AS usable
+      FROM r WHERE year IS NOT NULL GROUP BY code, year, country)
+SELECT code, year, sum(n)::BIGINT AS rows, count(country)::BIGINT AS countries,
+       count_if(country IS NOT NULL AND usable)::BIGINT AS reporting_countries
+FROM c GROUP BY code, year
+"""
+
+STAFFING_TREND_BY_REGION_SQL = f"""
+WITH m AS (
+  SELECT r.region, {q.to_int('f.year')} AS year,
+         avg(CASE WHEN f.code = 'MH_6' THEN {q.to_number('f.value')} END) AS psychiatrists,
+         avg(CASE WHEN f.code = 'MH_7' THEN {q.to_number('f.value')} END) AS nurses,
+         avg(CASE WHEN f.code = 'MH_9' THEN {q.to_number('f.value')} END) AS psychologists
+  FROM indicator_facts f JOIN country_regions r ON f.country = r.country
+  WHERE f.code IN ('MH_6', 'MH_7', 'MH_9') AND {q.to_int('f.year')} IS NOT NULL
+  GROUP BY r.region, {q.to_int('f.year')})
+SELECT region, year, {q.round_even('psychiatrists')} AS psychiatrists, {q.round_even('nurses')} AS nurses,
+       {q.round_even('psychologists')} AS psychologists,
+       {q.round_even('psychiatrists - lag(psychiatrists) OVER (PARTITION BY region ORDER BY year)')}
+           AS psychiatrists_change,
+       {q.round_even('nurses - lag(nurses) OVER (PARTITION BY region ORDER BY year)')} AS nurses_change,
+       {q.round_even('psychologists - lag(psychologists) OVER (PARTITION BY region ORDER BY year)')}
+           AS psychologists_change
+FROM m
+"""

@@ -136,13 +136,23 @@ def wellness_by_region(survey: DataFrame) -> DataFrame:
             .agg(round_even(wellness_mean(), 2).alias("wellness_index")))
 
 
-def wellness_by_industry(survey: DataFrame) -> DataFrame:
-    """Responses and mean wellness index per industry, two decimals."""
-    return (survey.where(F.col("industry").isNotNull()).groupBy("industry")
+def wellness_by(survey: DataFrame, key: str) -> DataFrame:
+    """Responses and mean wellness index per non-null value of ``key``, two decimals."""
+    return (survey.where(F.col(key).isNotNull()).groupBy(key)
             .agg(F.count(F.lit(1)).alias("responses"),
                  round_even(wellness_mean(), 2).alias("wellness_index")))
 
 
+def wellness_by_industry(survey: DataFrame) -> DataFrame:
+    """Responses and mean wellness index per industry, two decimals."""
+    return wellness_by(survey, "industry")
+
+
+def wellness_by_work_location(survey: DataFrame) -> DataFrame:
+    """Responses and mean wellness index per work location as written, two decimals."""
+    return wellness_by(survey, "work_location")
+
+
 def regional_rating_means(survey: DataFrame) -> DataFrame:
     """Unrounded means of the rescaled ratings and the wellness index per region."""
     return (survey.where(F.col("region").isNotNull()).groupBy("region")
@@ -310,6 +320,12 @@ SELECT industry, count(*)::BIGINT AS responses, {q.round_even('avg(' + q.wellnes
 FROM survey_responses WHERE industry IS NOT NULL GROUP BY industry
 """
 
+WELLNESS_BY_WORK_LOCATION_SQL = f"""
+SELECT work_location, count(*)::BIGINT AS responses,
+       {q.round_even('avg(' + q.wellness() + ')')} AS wellness_index
+FROM survey_responses WHERE work_location IS NOT NULL GROUP BY work_location
+"""
+
 REGIONAL_RATINGS_SQL = f"""
 SELECT region,
        {q.round_even('avg(balance_rating / 5.0)')} AS balance_norm,
