@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from remotewell.operators.joins import CheckedDimension
 from remotewell.plans import extract, indicators, load, profile, survey
+from remotewell.session import run_concurrently
 from remotewell.sources import store
 from remotewell.sources.csv import csv_sink
 
@@ -108,8 +109,8 @@ def full_etl_run(spark: SparkSession, survey_df: DataFrame, facts: DataFrame, pa
         "indicator_by_year": indicators.indicator_by_year(typed),
         "indicator_by_region_wide": means,
     }
-    for name, df in {**results, **reports}.items():
-        log.write("report", name, df, f"{exports}/{name}")
+    run_concurrently({name: (lambda n=name, d=df: log.write("report", n, d, f"{exports}/{n}"))
+                           for name, df in {**results, **reports}.items()})
 
     # 5. Load
     counts = load.load_tables(spark, results, url, properties, f"{out}/load", create_missing)

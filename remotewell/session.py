@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +51,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of one job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{work_dir(spark)}/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def run_concurrently(actions: Mapping[str, Callable[[], object]], workers: int = 6) -> dict[str, object]:
+    """Run independent Spark actions as concurrent jobs; returns each action's result.
+
+    Spark schedules the jobs' tasks side by side, so small jobs that each use
+    a few cores do not leave the rest idle.  The first failure is raised.
+    """
+    if not actions:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(actions)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+        return {name: f.result() for name, f in futures.items()}

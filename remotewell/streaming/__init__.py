@@ -55,10 +55,17 @@ def survey_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Append arriving survey rows, unchanged, to a table partitioned by UTC receive date.
 
     Late rows are appended whenever they arrive: partitioning by the receive
-    date, not the submission date, means no partition is ever closed.
+    date, not the submission date, means no partition is ever closed.  Each
+    batch is range-partitioned on (receive date, respondent) before writing,
+    so a date's rows go to few tasks (about one file per date and task
+    boundary rather than one per date per input task) while a date holding
+    most of a batch, as today's date does in a live stream, is still split
+    across tasks.
     """
-    rows = _read(spark, source, SURVEY_SCHEMA, max_files).withColumn(
-        "received_date", utc_date("received_at"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = (_read(spark, source, SURVEY_SCHEMA, max_files)
+            .withColumn("received_date", utc_date("received_at"))
+            .repartitionByRange(tasks, "received_date", "respondent_id"))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .partitionBy("received_date").option("checkpointLocation", checkpoint))
     return _trigger(writer, once, interval).start(table)
