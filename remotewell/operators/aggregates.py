@@ -98,18 +98,60 @@ def correlation_matrix(df: DataFrame, variables: dict[str, Column], digits: int
     return one.select(F.inline(F.array(*rows)))
 
 
-def describe_stats(x: Column) -> list[Column]:
-    """Count, mean, sample deviation, min, exact quartiles and max of a column.
-
-    Quartiles interpolate linearly between order statistics.  Spark's exact
-    percentile keeps one counter per distinct value (not per row) and merges
-    partial maps, so it scales with the column's cardinality.
+def exact_quantiles(values: DataFrame, probs: tuple[float, ...] = QUARTILES,
+                    buckets: int = 64) -> DataFrame:
+    """Exact quantiles of many columns at once, with no column gathered into one task.
+
+    ``values`` is a long table (``column``, ``x``) of non-missing doubles.
+    Returns (``column``, ``p``, ``value``): the linear interpolation between
+    the order statistics at positions floor and ceil of p * (n - 1).
+
+    1. Distinct values are counted (a value repeated a billion times is one row).
+    2. A quantile sketch gives each column ``buckets - 1`` boundaries; a value's
+       bucket is the number of boundaries below it, so buckets are contiguous
+       value ranges holding about 1/buckets of the rows each.
+    3. A running count inside each (column, bucket), plus the rows of the
+       column's earlier buckets, gives every distinct value its rank span.
+    4. Only the values whose span holds a target rank are kept.
+
+    The per-column boundaries and per-bucket totals have at most
+    ``buckets`` rows per column and are broadcast; everything else stays
+    distributed.  Every step is a deterministic function of the data, so a
+    recomputed task gives the same ranks.
     """
-    return [
-        F.count(x).alias("count"),
-        non_nan(F.avg(x)).alias("mean"),
-        non_nan(F.stddev_samp(x)).alias("std"),
-        F.min(x).alias("min"),
-        F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
-        F.max(x).alias("max"),
-    ]
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = values.groupBy("column").agg(F.percentile_approx("x", fractions, 10000).alias("bounds"))
+    counts = values.groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
+    bucketed = counts.join(F.broadcast(bounds), "column").select(
+        "column", "x", "n", F.size(F.filter("bounds", lambda b: b < F.col("x"))).alias("bucket"))
+    within = Window.partitionBy("column", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = bucketed.withColumn("cum", F.sum("n").over(within))
+    per_bucket = bucketed.groupBy("column", "bucket").agg(F.sum("n").alias("t"))
+    earlier = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(
+        "column", "bucket", F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("before"),
+        F.sum("t").over(Window.partitionBy("column")).alias("total"))
+    spans = (ranked.join(F.broadcast(per_bucket), ["column", "bucket"])
+             .select("column", "x", "total", (F.col("before") + F.col("cum") - F.col("n")).alias("start"),
+                     (F.col("before") + F.col("cum")).alias("end")))
+    targets = (per_bucket.select("column", "total").distinct()
+               .select("column", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"), "total")
+               .select("column", "p", (F.col("p") * (F.col("total") - 1)).alias("pos"))
+               .select("column", "p", "pos", F.floor("pos").alias("k_lo"), F.ceil("pos").alias("k_hi")))
+
+    def holds(k: str) -> Column:
+        return (F.col(k) >= F.col("start")) & (F.col(k) < F.col("end"))
+
+    hit = spans.join(F.broadcast(targets), "column").where(holds("k_lo") | holds("k_hi"))
+    picked = hit.groupBy("column", "p", "pos", "k_lo").agg(
+        F.max(F.when(holds("k_lo"), F.col("x"))).alias("lo"),
+        F.max(F.when(holds("k_hi"), F.col("x"))).alias("hi"))
+    frac = F.col("pos") - F.col("k_lo")
+    value = F.when(frac == 0, F.col("lo")).otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * frac)
+    return picked.select("column", "p", non_nan(value).alias("value"))
+
+
+def quantile_columns(quantiles: DataFrame, names: dict[float, str]) -> DataFrame:
+    """(column, p, value) to one row per column with a named column per p."""
+    return quantiles.groupBy("column").agg(
+        *[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(name) for p, name in names.items()])

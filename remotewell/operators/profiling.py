@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remotewell.functions import MISSING_TOKENS, UNICODE_SPACE, is_missing, non_nan
+from remotewell.operators.aggregates import exact_quantiles, quantile_columns
 
 FLOATING = (T.FloatType, T.DoubleType)
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -166,6 +167,24 @@ def categorical_describe(df: DataFrame) -> DataFrame:
     return out.select("column", "count", "distinct", "top", "freq")
 
 
+def numeric_values(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Every non-missing numeric value as a (column, x double) row; NaN is missing."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cols = numeric_columns(df) if cols is None else cols
+
+    def value(c: str) -> Column:
+        x = F.col(c).cast("double")
+        return non_nan(x) if is_floating(types[c]) else x
+    pairs = [F.struct(F.lit(c).alias("column"), value(c).alias("x")) for c in cols]
+    return df.select(F.inline(F.array(*pairs))).where(F.col("x").isNotNull())
+
+
+def quartiles(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Exact quartiles (q25, q50, q75) per numeric column, computed without gathering a column."""
+    return quantile_columns(exact_quantiles(numeric_values(df, cols)),
+                            {0.25: "q25", 0.5: "q50", 0.75: "q75"})
+
+
 def numeric_describe(df: DataFrame) -> DataFrame:
     """Count, mean, std, min, exact quartiles and max per numeric column.
 
@@ -187,25 +206,15 @@ def numeric_describe(df: DataFrame) -> DataFrame:
             non_nan(F.avg(x)).alias(f"_{i}_mean"),
             non_nan(F.stddev_samp(x)).alias(f"_{i}_std"),
             F.min(x).alias(f"_{i}_min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_{i}_q"),
             F.max(x).alias(f"_{i}_max"),
         ]
     one = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(cols):
-        q = F.col(f"_{i}_q")
-        rows.append(F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"_{i}_count").alias("count"),
-            F.col(f"_{i}_mean").alias("mean"),
-            F.col(f"_{i}_std").alias("std"),
-            F.col(f"_{i}_min").alias("min"),
-            non_nan(q[0]).alias("q25"),
-            non_nan(q[1]).alias("q50"),
-            non_nan(q[2]).alias("q75"),
-            F.col(f"_{i}_max").alias("max"),
-        ))
-    return one.select(F.inline(F.array(*rows)))
+    rows = [F.struct(F.lit(c).alias("column"),
+                     *[F.col(f"_{i}_{m}").alias(m) for m in ("count", "mean", "std", "min", "max")])
+            for i, c in enumerate(cols)]
+    stats = one.select(F.inline(F.array(*rows)))
+    return (stats.join(quartiles(df, cols), "column", "left")
+            .select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"))
 
 
 def approx_quartiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:

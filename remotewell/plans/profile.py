@@ -64,10 +64,10 @@ def quality_profile(survey: DataFrame) -> DataFrame:
     """One row per column: type, missing and distinct counts, statistics, top value,
     infinities and negatives, plus the table's duplicate-row count on every row.
 
-    Three distributed passes: one aggregation for every per-column counter and
-    numeric statistic, one (column, value) count shared by the distinct counts
-    and the most frequent values, and one grouping of whole rows for
-    duplicates.  The per-column results are joined on the column name.
+    One aggregation for every per-column counter and numeric statistic, one
+    (column, value) count shared by the distinct counts and the most frequent
+    values, the distributed exact quartiles, and one grouping of whole rows
+    for duplicates.  The per-column results are joined on the column name.
     """
     types = {f.name: f.dataType for f in survey.schema.fields}
     numeric = set(p.numeric_columns(survey))
@@ -84,20 +84,19 @@ def quality_profile(survey: DataFrame) -> DataFrame:
         if c in numeric:
             out.update({
                 "count": F.count(x), "mean": p.non_nan(F.avg(x)), "std": p.non_nan(F.stddev_samp(x)),
-                "min": F.min(x), "_q": F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))),
-                "max": F.max(x),
+                "min": F.min(x), "max": F.max(x),
                 "infinities": (F.count_if(F.abs(x) == F.lit(float("inf"))) if floating
                                else F.lit(0).cast("bigint")),
                 "negatives": F.count_if(F.col(c) < 0)})
         else:
             out.update({
                 "count": null_bigint, "mean": null_double, "std": null_double, "min": null_double,
-                "_q": F.lit(None).cast("array<double>"), "max": null_double,
+                "max": null_double,
                 "infinities": null_bigint, "negatives": null_bigint})
         return out
 
     cols = survey.columns
-    names = ["nulls", "count", "mean", "std", "min", "_q", "max", "infinities", "negatives"]
+    names = ["nulls", "count", "mean", "std", "min", "max", "infinities", "negatives"]
     one = survey.agg(*[expr.alias(f"_{i}_{n}") for i, c in enumerate(cols) for n, expr in counters(c).items()])
     rows = [F.struct(F.lit(c).alias("column"), *[F.col(f"_{i}_{n}").alias(n) for n in names])
             for i, c in enumerate(cols)]
@@ -109,12 +108,11 @@ def quality_profile(survey: DataFrame) -> DataFrame:
         F.max("n").alias("_freq"))
     is_text = F.col("column").isin(*text) if text else F.lit(False)
     dups = p.duplicate_summary(survey).select("duplicate_rows").scalar()
-    out = (p.column_catalog(survey).join(stats, "column", "left").join(values, "column", "left"))
-    q = F.col("_q")
+    out = (p.column_catalog(survey).join(stats, "column", "left").join(values, "column", "left")
+           .join(p.quartiles(survey), "column", "left"))
     return out.select(
         "column", "data_type", "nulls", F.coalesce("distinct", F.lit(0).cast("bigint")).alias("distinct"),
-        "count", "mean", "std", "min", p.non_nan(q[0]).alias("q25"), p.non_nan(q[1]).alias("q50"),
-        p.non_nan(q[2]).alias("q75"), "max",
+        "count", "mean", "std", "min", "q25", "q50", "q75", "max",
         F.when(is_text, F.col("_top")).alias("top"), F.when(is_text, F.col("_freq")).alias("freq"),
         "infinities", "negatives", dups.alias("duplicate_rows"))
 

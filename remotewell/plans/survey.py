@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from remotewell.functions import (NO_ACTIVITY, NO_CONDITION, RATING_MAX, UNKNOWN_REGION,
                                   recode_exact, rescale, round_even, tokens_to_null,
                                   wellness_index)
-from remotewell.operators.aggregates import correlation_matrix, value_share, value_share_within
+from remotewell.operators.aggregates import (correlation_matrix, exact_quantiles, quantile_columns,
+                                             value_share, value_share_within)
 from remotewell.operators.joins import CheckedDimension, bounded_by_dimension
 from remotewell.operators.profiling import text_columns
 from remotewell.plans import sqltext as q
@@ -179,23 +180,30 @@ def regional_overview(survey: DataFrame, staffing: DataFrame, dim: CheckedDimens
 
 
 def wellness_summary(survey: DataFrame) -> DataFrame:
-    """Count, mean, std, min, quartiles and max of the wellness index, two decimals."""
+    """Count, mean, std, min, quartiles and max of the wellness index, two decimals.
+
+    Quartiles are exact and computed without gathering the index in one task.
+    """
     idx = wellness_index(rescale("balance_rating"), rescale("isolation_rating"), rescale("support_rating"))
-    one = survey.select(idx.alias("x")).agg(
+    scored = survey.select(idx.alias("x"))
+    one = scored.agg(
         F.count("x").cast("double").alias("count"),
         F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("std"),
         F.min("x").alias("min"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("x").alias("max"),
     )
+    quart = quantile_columns(
+        exact_quantiles(scored.where(F.col("x").isNotNull()).select(F.lit("x").alias("column"), "x")),
+        {0.25: "q25", 0.5: "q50", 0.75: "q75"})
+    joined = one.withColumn("column", F.lit("x")).join(quart, "column", "left")
     stats = [("count", F.col("count")), ("mean", F.col("mean")), ("std", F.col("std")),
-             ("min", F.col("min")), ("25%", F.col("q")[0]), ("50%", F.col("q")[1]),
-             ("75%", F.col("q")[2]), ("max", F.col("max"))]
+             ("min", F.col("min")), ("25%", F.col("q25")), ("50%", F.col("q50")),
+             ("75%", F.col("q75")), ("max", F.col("max"))]
     rows = [F.struct(F.lit(name).alias("statistic"),
                      round_even(F.when(~F.isnan(v), v), 2).alias("wellness_index"))
             for name, v in stats]
-    return one.select(F.inline(F.array(*rows)))
+    return joined.select(F.inline(F.array(*rows)))
 
 
 def wellbeing_correlation(survey: DataFrame) -> DataFrame:
