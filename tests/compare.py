@@ -37,19 +37,22 @@ def _key(row):
                  for v in row)
 
 
-def _close(a, b, tol) -> bool:
+def _close(a, b, tol, unit=None) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, tol, unit) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         if math.isinf(a) or math.isinf(b):
             return a == b
-        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+        if abs(a - b) <= tol * max(1.0, abs(a), abs(b)):
+            return True
+        # A mean within 1e-9 of a rounding tie may round either way: one unit apart.
+        return unit is not None and isinstance(a, float) and abs(abs(a - b) - unit) <= 1e-9
     return a == b
 
 
-def assert_same_rows(spark_df, expected_cols, expected_rows, tol=1e-9, columns_in_order=True):
+def assert_same_rows(spark_df, expected_cols, expected_rows, tol=1e-9, columns_in_order=True, unit=None):
     got_cols = spark_df.columns
     if columns_in_order:
         assert got_cols == list(expected_cols), (got_cols, expected_cols)
@@ -61,5 +64,5 @@ def assert_same_rows(spark_df, expected_cols, expected_rows, tol=1e-9, columns_i
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     got.sort(key=_key)
     exp.sort(key=_key)
-    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e, tol)]
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e, tol, unit)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
