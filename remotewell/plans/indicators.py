@@ -141,14 +141,20 @@ def indicator_by_year(facts: DataFrame) -> DataFrame:
             .groupBy("year", "code").agg(F.avg("value_num").alias("value")))
 
 
-def region_indicator_means(facts: DataFrame, dim: CheckedDimension) -> DataFrame:
+def region_indicator_means(facts: DataFrame, dim: CheckedDimension, parse: str = "strict") -> DataFrame:
     """One row per region with the unrounded mean of each report code as its own column.
 
     The long-to-wide pivot is one aggregation with a conditional mean per
-    code, so every column exists even when a code has no rows.
+    code, so every column exists even when a code has no rows.  ``parse``
+    'strict' counts only text that is wholly a number, so intervals such as
+    '18.2 [17.5-19.0]' are left out; 'leading' takes the number that opens
+    the text instead.
     """
+    if parse not in ("strict", "leading"):
+        raise ValueError("parse must be 'strict' or 'leading'")
+    number = parsed(facts, "value_num" if parse == "strict" else "value_leading")
     rows = (facts.where(F.col("code").isin(*REPORT_CODES))
-            .select("country", "code", parsed(facts, "value_num").alias("value_num")))
+            .select("country", "code", number.alias("value_num")))
     return (lookup(rows, dim).where(F.col("region").isNotNull())
             .groupBy("region").agg(*conditional_means("region", REPORT_CODES)))
 

@@ -211,17 +211,21 @@ def wellbeing_correlation(survey: DataFrame) -> DataFrame:
     return correlation_matrix(survey, {n: rescale(r) for n, r in RATINGS.items()}, digits=2)
 
 
-def industry_breakdown(survey: DataFrame) -> DataFrame:
+def industry_breakdown(survey: DataFrame, keep_no_condition: bool = False) -> DataFrame:
     """Mean raw ratings per industry, region and condition under default missing-value reading.
 
     Missing-value tokens are null in the three keys; a null region falls back
     to 'Desconhecida'; rows without industry or condition drop out, so the
-    literal answer 'None' disappears here.
+    literal answer 'None' disappears here unless ``keep_no_condition`` keeps
+    it as a condition of its own.
     """
+    condition = tokens_to_null("mental_condition")
+    if keep_no_condition:
+        condition = F.when(F.col("mental_condition") == "None", F.col("mental_condition")).otherwise(condition)
     keyed = survey.select(
         tokens_to_null("industry").alias("industry"),
         F.coalesce(tokens_to_null("region"), F.lit(UNKNOWN_REGION)).alias("region"),
-        tokens_to_null("mental_condition").alias("mental_condition"),
+        condition.alias("mental_condition"),
         "support_rating", "balance_rating", "isolation_rating")
     return (keyed.where(F.col("industry").isNotNull() & F.col("mental_condition").isNotNull())
             .groupBy("industry", "region", "mental_condition")

@@ -159,3 +159,16 @@ def test_quartiles_interpolate_linearly(spark):
     df = spark.createDataFrame([(1.0,), (3.0,), (4.0,)], "x double")
     row = {r["column"]: r for r in profile.survey_numeric_describe(df).collect()}["x"]
     assert (row["q25"], row["q50"], row["q75"]) == (2.0, 3.0, 3.5)
+
+
+def test_industry_breakdown_can_keep_no_condition(micro):
+    s, _, _ = micro
+    got = _rows(survey.industry_breakdown(s, keep_no_condition=True), "industry", "region", "mental_condition")
+    assert ("IT", "Europe", "None") in got and ("Retail", "Oceania", "None") in got
+
+
+def test_region_means_with_leading_numbers(micro):
+    _, f, d = micro
+    rows = {r["region"]: r for r in indicators.region_indicator_means(f, d, parse="leading").collect()}
+    assert rows["Europe"]["life_expectancy_60_avg"] == pytest.approx((15.9 + 14.0) / 2)
+    assert rows["Asia"]["life_expectancy_60_avg"] == 20.1
