@@ -31,6 +31,28 @@ from remotewell.sources import store
 from remotewell.sources.csv import csv_sink
 
 
+# Sort order of the small exported reports: groups ascend by key, shares
+# descend by size (a leading '-' means descending).  Row-level exports (cleaned survey, enriched survey, life
+# expectancy records) are written unsorted, which avoids a range shuffle of
+# the whole table.
+EXPORT_ORDER = {
+    "industry_breakdown": ["industry", "region", "mental_condition"],
+    "regional_overview": ["region"],
+    "workforce_by_country_year": ["country", "year"],
+    "legislation_by_country_year": ["country", "year"],
+    "condition_share": ["-pct", "mental_condition"],
+    "support_by_region": ["region"],
+    "wellbeing_correlation": ["variable"],
+    "wellness_by_region": ["region"],
+    "region_coverage": ["code"],
+    "indicator_by_region_sex": ["region", "sex", "code"],
+    "indicator_by_year": ["year", "code"],
+    "indicator_by_region_wide": ["region"],
+    "payload_fetch_status": ["code"],
+    "survey_domains": ["column", "value"],
+}
+
+
 def _flat(df: DataFrame) -> bool:
     return not any(isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in df.schema.fields)
 
@@ -42,6 +64,8 @@ class _Log:
     def write(self, step: str, name: str, df: DataFrame, path: str,
               partition_by: list[str] | None = None, fmt: str | None = None) -> None:
         obs = Observation(f"{step}_{name}")
+        if name in EXPORT_ORDER:
+            df = df.orderBy(*[F.desc(k[1:]) if k.startswith("-") else F.asc(k) for k in EXPORT_ORDER[name]])
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         fmt = fmt or ("csv" if _flat(df) else "json")
         if fmt == "csv":
