@@ -15,7 +15,7 @@ from remotewell import streaming
 from remotewell.operators.joins import CheckedDimension, check_dimension
 from remotewell.plans import etl, extract, indicators, load, profile, survey
 from remotewell.session import run_dir
-from remotewell.sources import tables
+from remotewell.sources import store, tables
 
 
 def _survey(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +293,8 @@ def survey_stream_regional_wellness(spark: SparkSession, folder: str) -> DataFra
     run = run_dir(spark, "survey_stream_regional_wellness")
     query = streaming.survey_regional_wellness(spark, tables.table_path(folder, tables.SURVEY),
                                                f"{run}/table", f"{run}/checkpoint")
-    return _stream_result(query, f"{run}/table", spark)
+    query.awaitTermination()
+    return store.read_latest(spark, f"{run}/table")
 
 
 def indicator_payload_stream_extract(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,3 +50,9 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no complete version under {root}")
     return spark.read.parquet(version)
+
+
+def remove_version(spark: SparkSession, version: str) -> None:
+    """Delete one version folder; callers pass only versions they wrote themselves."""
+    fs, path = filesystem(spark, version)
+    fs.delete(path, True)

@@ -93,14 +93,21 @@ def survey_regional_wellness(spark: SparkSession, source: str, table: str, check
                              max_files: int | None = None) -> StreamingQuery:
     """Keep a per-region response count and mean wellness index up to date.
 
-    The counters live in the checkpointed state store; after every batch the
-    complete current result replaces the output table, so a replayed batch
-    rewrites the same rows rather than counting twice.
+    The counters live in the checkpointed state store.  After every batch the
+    complete current result is committed as a new version of ``table`` (see
+    ``remotewell.sources.store``), so readers of the newest complete version
+    never see a half-written table, and a replayed batch publishes the same
+    rows again rather than counting twice.  The version this query published
+    for its previous batch is then removed.
     """
     state = regional_wellness_state(_read(spark, source, SURVEY_SCHEMA, max_files))
+    published: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        regional_wellness_view(batch).write.mode("overwrite").parquet(table)
+        version = store.commit_version(regional_wellness_view(batch).coalesce(1), table)
+        for old in published:
+            store.remove_version(spark, old)
+        published[:] = [version]
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

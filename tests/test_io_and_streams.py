@@ -114,7 +114,8 @@ def test_regional_wellness_restart_does_not_double_count(spark, data_root):
     later.write.mode("append").parquet(source)
     streaming.survey_regional_wellness(spark, source, table, ck).awaitTermination()
     streaming.survey_regional_wellness(spark, source, table, ck).awaitTermination()
-    got = {r["region"]: r["responses"] for r in spark.read.parquet(table).collect()}
+    got = {r["region"]: r["responses"] for r in store.read_latest(spark, table).collect()}
+    assert len(store.complete_versions(spark, table)) <= 3
     want = {r["region"]: r["count"] for r in src.where("region IS NOT NULL").groupBy("region").count().collect()}
     assert got == want
 
