@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from remotewell.functions import MISSING_TOKENS, UNICODE_SPACE, is_missing, non_nan
 from remotewell.operators.aggregates import exact_quantiles, quantile_columns
+from remotewell.operators.partitioning import spread
 
 FLOATING = (T.FloatType, T.DoubleType)
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -119,18 +120,54 @@ def _comparable_text(c: str, dt: T.DataType) -> Column:
     return col.cast("string")
 
 
+def _typed_key(c: str, dt: T.DataType) -> tuple[Column, Column, Column]:
+    """(text, whole, real): the value in exactly one typed slot, the others null.
+
+    Values are compared in their own type rather than formatted as text:
+    integers, timestamps (epoch microseconds), dates and booleans as longs,
+    floating values as doubles (NaN is missing; Spark groups -0.0 with 0.0),
+    text as text.  Other types fall back to text.
+    """
+    col = F.col(c)
+    none_text, none_whole, none_real = (F.lit(None).cast("string"), F.lit(None).cast("bigint"),
+                                        F.lit(None).cast("double"))
+    if is_text(dt):
+        return col.cast("string"), none_whole, none_real
+    if isinstance(dt, INTEGRAL):
+        return none_text, col.cast("bigint"), none_real
+    if is_floating(dt):
+        return none_text, none_whole, non_nan(col.cast("double"))
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        return none_text, F.unix_micros(col.cast("timestamp")), none_real
+    if isinstance(dt, T.DateType):
+        return none_text, F.unix_date(col).cast("bigint"), none_real
+    if isinstance(dt, T.BooleanType):
+        return none_text, col.cast("bigint"), none_real
+    return col.cast("string"), none_whole, none_real
+
+
 def long_values(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Every non-missing value as a (column, value) row, value compared as text."""
+    """Every non-missing value as a (column, value, whole, real) row, compared in its own type.
+
+    ``value`` holds text values, ``whole`` integral and time values, ``real``
+    floating values.  Exploding every column is CPU-heavy per row, so an
+    input with fewer partitions than cores is spread first.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = list(df.columns) if cols is None else cols
-    pairs = [F.struct(F.lit(c).alias("column"), _comparable_text(c, types[c]).alias("value"))
-             for c in cols]
-    return df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+    pairs = []
+    for c in cols:
+        text, whole, real = _typed_key(c, types[c])
+        pairs.append(F.struct(F.lit(c).alias("column"), text.alias("value"), whole.alias("whole"),
+                              real.alias("real")))
+    rows = spread(df.select(*cols)).select(F.inline(F.array(*pairs)))
+    return rows.where(F.col("value").isNotNull() | F.col("whole").isNotNull() | F.col("real").isNotNull())
 
 
 def value_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """(column, value, n): how often each non-missing value occurs in each column."""
-    return long_values(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    """(column, value, whole, real, n): how often each non-missing value occurs in each column."""
+    return (long_values(df, cols).groupBy("column", "value", "whole", "real")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def _with_all_columns(df: DataFrame, stats: DataFrame, cols: list[str], zeros: dict[str, Column]) -> DataFrame:
