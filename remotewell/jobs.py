@@ -103,6 +103,10 @@ def legislation_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.legislation_by_country_year(_facts(spark, folder))
 
 
+def legislation_change_years(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.legislation_change_years(_facts(spark, folder))
+
+
 def life_expectancy_at_60(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.life_expectancy_at_60(_facts(spark, folder), _dim(spark, folder))
 
@@ -207,6 +211,14 @@ def repeated_respondents(spark: SparkSession, folder: str) -> DataFrame:
     return survey.repeated_respondents(_survey(spark, folder))
 
 
+def respondent_latest_answers(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.respondent_latest_answers(_survey(spark, folder))
+
+
+def stress_by_meetings(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.stress_by_meetings(_survey(spark, folder))
+
+
 def survey_tokens_as_null(spark: SparkSession, folder: str) -> DataFrame:
     return survey.tokens_as_null(_survey(spark, folder))
 

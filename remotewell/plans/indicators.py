@@ -195,6 +195,24 @@ def legislation_by_country_year(facts: DataFrame) -> DataFrame:
             .groupBy("country", "year").agg(F.max("flag").cast("int").alias("has_legislation")))
 
 
+def legislation_change_years(facts: DataFrame) -> DataFrame:
+    """Country-years whose legislation flag differs from the country's previous reported year.
+
+    Built on the per-(country, year) flags of ``legislation_by_country_year``;
+    a country's first reported year is not a change.  The window runs over
+    one row per country and year, never over store rows, so a country that
+    holds a large share of the store adds only its years to the window.
+    """
+    flags = legislation_by_country_year(facts)
+    w = Window.partitionBy("country").orderBy("year")
+    with_previous = flags.select(
+        "country", "year", "has_legislation",
+        F.lag("year").over(w).alias("previous_year"),
+        F.lag("has_legislation").over(w).alias("previous_has_legislation"))
+    return with_previous.where(F.col("previous_has_legislation").isNotNull()
+                               & (F.col("previous_has_legislation") != F.col("has_legislation")))
+
+
 def life_expectancy_at_60(facts: DataFrame, dim: CheckedDimension) -> DataFrame:
     """One row per usable WHOSIS_000015 record: leading number of the text, region or fallback.
 
@@ -365,6 +383,15 @@ WHERE flag IS NOT NULL AND country IS NOT NULL AND year IS NOT NULL
 GROUP BY country, year
 """
 
+LEGISLATION_CHANGE_YEARS_SQL = f"""
+SELECT country, year, has_legislation, previous_year, previous_has_legislation FROM (
+  SELECT country, year, has_legislation,
+         lag(year) OVER (PARTITION BY country ORDER BY year) AS previous_year,
+         lag(has_legislation) OVER (PARTITION BY country ORDER BY year) AS previous_has_legislation
+  FROM ({LEGISLATION_BY_COUNTRY_YEAR_SQL}))
+WHERE previous_has_legislation IS NOT NULL AND previous_has_legislation <> has_legislation
+"""
+
 LIFE_EXPECTANCY_AT_60_SQL = f"""
 SELECT f.country, {q.to_int('f.year')} AS year, {q.leading_number('f.value')} AS life_expectancy_60,
        coalesce(r.region, 'Desconhecida') AS region

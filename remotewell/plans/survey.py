@@ -9,14 +9,14 @@ groups of their own, because the survey's text is reported as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remotewell.functions import (NO_ACTIVITY, NO_CONDITION, RATING_MAX, UNKNOWN_REGION,
                                   recode_exact, rescale, round_even, tokens_to_null,
                                   wellness_index)
 from remotewell.operators.aggregates import (correlation_matrix, exact_quantiles, quantile_columns,
-                                             value_share, value_share_within)
+                                             share_pct, value_share, value_share_within)
 from remotewell.operators.joins import CheckedDimension, bounded_by_dimension
 from remotewell.operators.profiling import text_columns
 from remotewell.plans import sqltext as q
@@ -105,6 +105,35 @@ def repeated_respondents(survey: DataFrame) -> DataFrame:
     ).where(F.col("rows") > 1))
 
 
+def respondent_latest_answers(survey: DataFrame) -> DataFrame:
+    """One row per respondent: the latest submission, and how many rows the respondent has.
+
+    The latest row has the greatest ``submitted_at``; ties go to the later
+    ``received_at`` and then to the greater remaining columns in table order
+    (a value beats null).  The pick is an aggregate rather than a window, so
+    each task reduces its share of a respondent's rows to one before the
+    shuffle and a respondent with very many rows never lands whole in one task.
+    """
+    cols = survey.columns
+    rest = [c for c in cols if c != "respondent_id"]
+    latest = survey.groupBy("respondent_id").agg(
+        F.max(F.struct(*rest)).alias("_latest"), F.count(F.lit(1)).alias("submissions"))
+    return latest.select("respondent_id", *[F.col("_latest")[c].alias(c) for c in rest], "submissions")
+
+
+def stress_by_meetings(survey: DataFrame) -> DataFrame:
+    """Responses and share of each stress level among respondents with the same weekly meeting count.
+
+    Stress levels are taken as written; rows with no meeting count or no
+    stress level are left out.  Percentages have one decimal, half to even.
+    """
+    counts = (survey.where(F.col("virtual_meetings").isNotNull() & F.col("stress_level").isNotNull())
+              .groupBy("virtual_meetings", "stress_level").agg(F.count(F.lit(1)).alias("responses")))
+    total = F.sum("responses").over(Window.partitionBy("virtual_meetings"))
+    return counts.select("virtual_meetings", "stress_level", "responses",
+                         share_pct(F.col("responses"), total).alias("pct"))
+
+
 def tokens_as_null(survey: DataFrame) -> DataFrame:
     """Every text column with the common missing-value tokens read as null."""
     return survey.withColumns({c: tokens_to_null(c) for c in text_columns(survey)})
@@ -292,6 +321,25 @@ SELECT respondent_id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
 FROM d GROUP BY respondent_id HAVING sum(n) > 1
 """
 
+_LATEST_ORDER = ", ".join(f"{f.name} DESC NULLS LAST" for f in SURVEY_SCHEMA.fields[1:])
+
+RESPONDENT_LATEST_ANSWERS_SQL = f"""
+SELECT {_SURVEY_COLS}, submissions FROM (
+  SELECT *, count(*) OVER (PARTITION BY respondent_id)::BIGINT AS submissions,
+         row_number() OVER (PARTITION BY respondent_id ORDER BY {_LATEST_ORDER}) AS k
+  FROM survey_responses)
+WHERE k = 1
+"""
+
+STRESS_BY_MEETINGS_SQL = """
+WITH c AS (SELECT virtual_meetings, stress_level, count(*)::BIGINT AS responses FROM survey_responses
+           WHERE virtual_meetings IS NOT NULL AND stress_level IS NOT NULL
+           GROUP BY virtual_meetings, stress_level)
+SELECT virtual_meetings, stress_level, responses,
+       round_even(1000.0 * responses / sum(responses) OVER (PARTITION BY virtual_meetings), 0) / 10 AS pct
+FROM c
+"""
+
 SURVEY_TOKENS_AS_NULL_SQL = "SELECT " + ", ".join(
     q.tokens_to_null(f.name) + f" AS {f.name}" if f.dataType.simpleString() == "string" else f.name
     for f in SURVEY_SCHEMA.fields

@@ -172,3 +172,37 @@ def test_region_means_with_leading_numbers(micro):
     rows = {r["region"]: r for r in indicators.region_indicator_means(f, d, parse="leading").collect()}
     assert rows["Europe"]["life_expectancy_60_avg"] == pytest.approx((15.9 + 14.0) / 2)
     assert rows["Asia"]["life_expectancy_60_avg"] == 20.1
+
+
+def test_legislation_change_years(spark):
+    # A country flips twice, one never changes, one reports a single year, and a
+    # year with yes and no together counts as yes.
+    rows = [("PRT", "2014", "No"), ("PRT", "2016", "Yes"), ("PRT", "2016", "No"), ("PRT", "2017", "no"),
+            ("FRA", "2015", "Yes"), ("FRA", "2018", " yes "), ("JPN", "2017", "No"),
+            ("PRT", "2015", "Unknown"), ("PRT", None, "Yes"), (None, "2016", "Yes")]
+    f = spark.createDataFrame(rows, "country string, year string, value string").withColumn("code", F.lit("MH_3"))
+    got = _rows(indicators.legislation_change_years(f), "country", "year", "has_legislation",
+                "previous_year", "previous_has_legislation")
+    assert got == [("PRT", 2016, 1, 2014, 0), ("PRT", 2017, 0, 2016, 1)]
+
+
+def test_respondent_latest_answers(spark):
+    import datetime as dt
+    t = [dt.datetime(2025, 1, d) for d in range(1, 5)]
+    # Made-up respondents: A answers again later; B has two answers submitted at the
+    # same moment, the later-received one wins; C's exact copy still counts as a row.
+    rows = [("A", t[0], t[0], 3), ("A", t[2], t[2], 5), ("A", t[1], t[3], 1),
+            ("B", t[1], t[1], 2), ("B", t[1], t[2], None),
+            ("C", t[0], t[0], 4), ("C", t[0], t[0], 4)]
+    s = spark.createDataFrame(rows, "respondent_id string, submitted_at timestamp, received_at timestamp, "
+                                    "balance_rating int")
+    got = _rows(survey.respondent_latest_answers(s), "respondent_id", "submitted_at", "received_at",
+                "balance_rating", "submissions")
+    assert got == [("A", t[2], t[2], 5, 3), ("B", t[1], t[2], None, 2), ("C", t[0], t[0], 4, 2)]
+
+
+def test_stress_by_meetings(spark):
+    rows = [(2, "High"), (2, "High"), (2, "Low"), (2, None), (5, "Medium"), (None, "High"), (5, "medium ")]
+    s = spark.createDataFrame(rows, "virtual_meetings int, stress_level string")
+    got = _rows(survey.stress_by_meetings(s), "virtual_meetings", "stress_level", "responses", "pct")
+    assert got == [(2, "High", 2, 66.7), (2, "Low", 1, 33.3), (5, "Medium", 1, 50.0), (5, "medium ", 1, 50.0)]
