@@ -263,6 +263,10 @@ def regional_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return survey.regional_ratings(_survey(spark, folder))
 
 
+def regional_ratings_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.regional_ratings_latest(_survey(spark, folder))
+
+
 def industry_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return survey.industry_breakdown(_survey(spark, folder))
 

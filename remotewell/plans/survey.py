@@ -196,6 +196,15 @@ def regional_ratings(survey: DataFrame) -> DataFrame:
     return means.select("region", *[round_even(c, 2).alias(c) for c in (*RATINGS, "wellness_index")])
 
 
+def regional_ratings_latest(survey: DataFrame) -> DataFrame:
+    """``regional_ratings`` over each respondent's latest answer only.
+
+    Repeated and resubmitted questionnaires would otherwise weigh a
+    respondent more than once; the region is the one of the latest answer.
+    """
+    return regional_ratings(respondent_latest_answers(survey).drop("submissions"))
+
+
 def regional_overview(survey: DataFrame, staffing: DataFrame, dim: CheckedDimension) -> DataFrame:
     """Regional survey means beside that region's mean mental-health staffing, two decimals.
 
@@ -395,6 +404,9 @@ SELECT region,
 FROM survey_responses WHERE region IS NOT NULL GROUP BY region
 """
 
+REGIONAL_RATINGS_LATEST_SQL = REGIONAL_RATINGS_SQL.replace(
+    "FROM survey_responses", f"FROM ({RESPONDENT_LATEST_ANSWERS_SQL})")
+
 WELLNESS_SUMMARY_SQL = f"""
 WITH x AS (SELECT {q.wellness()} AS w FROM survey_responses),
 s AS (SELECT count(w)::DOUBLE AS c, avg(w) AS m, stddev_samp(w) AS sd, min(w) AS lo,
