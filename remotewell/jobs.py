@@ -48,6 +48,10 @@ def upsert_indicator_store(spark: SparkSession, folder: str) -> DataFrame:
     return extract.upsert_indicator_store(_facts(spark, folder), _payloads(spark, folder))
 
 
+def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.indicator_revisions(_facts(spark, folder), _payloads(spark, folder))
+
+
 def payload_fetch_status(spark: SparkSession, folder: str) -> DataFrame:
     return extract.payload_fetch_status(_payloads(spark, folder))
 
