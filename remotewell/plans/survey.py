@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from remotewell.functions import (NO_ACTIVITY, NO_CONDITION, RATING_MAX, UNKNOWN_REGION,
                                   recode_exact, rescale, round_even, tokens_to_null,
                                   wellness_index)
-from remotewell.operators.aggregates import (correlation_matrix, exact_quantiles, quantile_columns,
+from remotewell.operators.aggregates import (correlation_matrix, exact_quantiles,
                                              share_pct, value_share, value_share_within)
 from remotewell.operators.joins import CheckedDimension, bounded_by_dimension
-from remotewell.operators.profiling import text_columns
+from remotewell.operators.profiling import numeric_values, text_columns
 from remotewell.plans import sqltext as q
 from remotewell.plans.indicators import REPORT_CODES
 from remotewell.sources.tables import SURVEY_SCHEMA
@@ -231,17 +231,20 @@ def wellness_summary(survey: DataFrame) -> DataFrame:
         F.min("x").alias("min"),
         F.max("x").alias("max"),
     )
-    quart = quantile_columns(
-        exact_quantiles(scored.where(F.col("x").isNotNull()).select(F.lit("x").alias("column"), "x")),
-        {0.25: "q25", 0.5: "q50", 0.75: "q75"})
-    joined = one.withColumn("column", F.lit("x")).join(quart, "column", "left")
-    stats = [("count", F.col("count")), ("mean", F.col("mean")), ("std", F.col("std")),
-             ("min", F.col("min")), ("25%", F.col("q25")), ("50%", F.col("q50")),
-             ("75%", F.col("q75")), ("max", F.col("max"))]
-    rows = [F.struct(F.lit(name).alias("statistic"),
-                     round_even(F.when(~F.isnan(v), v), 2).alias("wellness_index"))
-            for name, v in stats]
-    return joined.select(F.inline(F.array(*rows)))
+    # The long (column, x) form comes from a generator, so the column key stays a join key.
+    quantiles = exact_quantiles(numeric_values(scored, ["x"]))
+    # A global aggregate always gives one row, so the quartile rows exist (null) on empty input.
+    quart = quantiles.agg(*[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(name)
+                            for p, name in ((0.25, "25%"), (0.5, "50%"), (0.75, "75%"))])
+
+    def rows(frame: DataFrame, names: tuple[str, ...]) -> DataFrame:
+        return frame.select(F.inline(F.array(*[
+            F.struct(F.lit(n).alias("statistic"),
+                     round_even(F.when(~F.isnan(F.col(f"`{n}`")), F.col(f"`{n}`")), 2).alias("wellness_index"))
+            for n in names])))
+    # Stacked in the order of a describe table: count, mean, std, min, quartiles, max.
+    return (rows(one, ("count", "mean", "std", "min")).unionByName(rows(quart, ("25%", "50%", "75%")))
+            .unionByName(rows(one, ("max",))))
 
 
 def wellbeing_correlation(survey: DataFrame) -> DataFrame:
