@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` (default: the cluster's cores) partitions."""
+    """``df`` with at least ``min_partitions`` (default: the cluster's cores) partitions.
+
+    Meant for scans: the partition count of a plan that shuffles is only
+    known once its earlier stages have run, so asking for it would run them.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
