@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remotewell.operators.joins import DimensionError, check_dimension
-from remotewell.plans import indicators, load, profile, survey
+from remotewell.plans import extract, indicators, load, profile, survey
 
 SURVEY_ROWS = [
     ("Europe", "IT", "Anxiety", "Weekly", 4, 2, 5),
@@ -206,3 +206,23 @@ def test_stress_by_meetings(spark):
     s = spark.createDataFrame(rows, "virtual_meetings int, stress_level string")
     got = _rows(survey.stress_by_meetings(s), "virtual_meetings", "stress_level", "responses", "pct")
     assert got == [(2, "High", 2, 66.7), (2, "Low", 1, 33.3), (5, "Medium", 1, 50.0), (5, "medium ", 1, 50.0)]
+
+
+def test_indicator_revisions(spark):
+    import datetime as dt
+    import json
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    # Made-up feed pages: MH_6 page 1 is fetched twice and only the later fetch counts;
+    # one of its records has no id; MH_7 only ever failed.
+    old = json.dumps({"value": [{"Id": 1, "Value": "5"}]})
+    new = json.dumps({"value": [{"Id": 1, "Value": "6"}, {"Id": 2, "Value": "7"}, {"Value": "8"},
+                                {"Id": 3, "Value": None, "FactValueNumeric": 1.0}]})
+    payloads = spark.createDataFrame(
+        [(1, "MH_6", 1, t0, 200, old), (2, "MH_6", 1, t1, 200, new), (3, "MH_7", 1, t1, 500, None)],
+        "fetch_id bigint, code string, page int, requested_at timestamp, status int, body string")
+    # Record 1 is stored twice (a repeated row), record 3 is stored with no value.
+    store = spark.createDataFrame([(1, "MH_6", "5"), (1, "MH_6", "5"), (2, "MH_6", "7"), (3, "MH_6", None)],
+                                  "fact_id bigint, code string, value string")
+    got = _rows(extract.indicator_revisions(store, payloads), "code", "update_records", "new_records",
+                "unchanged_records", "revised_records")
+    assert got == [("MH_6", 4, 1, 2, 1)]
