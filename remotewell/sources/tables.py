@@ -74,25 +74,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table by name from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one stored table by name from ``folder``.
+
+    With a declared ``schema`` no file footer is read to infer one, which
+    saves a Spark job per read; the stored tables follow their declared
+    schemas, and a column missing from a file reads as null.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def read_survey(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SURVEY)
+    return read_table(spark, folder, SURVEY, SURVEY_SCHEMA)
 
 
 def read_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, FACTS)
+    return read_table(spark, folder, FACTS, FACTS_SCHEMA)
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PAYLOADS)
+    return read_table(spark, folder, PAYLOADS, PAYLOADS_SCHEMA)
 
 
 def read_country_regions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, COUNTRY_REGIONS)
+    return read_table(spark, folder, COUNTRY_REGIONS, COUNTRY_REGIONS_SCHEMA)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
