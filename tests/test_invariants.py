@@ -77,3 +77,30 @@ def test_result_does_not_depend_on_partitioning(spark, data_root, name):
         assert_same_rows(again, cols, rows, tol=1e-9, unit=UNIT.get(name))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_latest_answer_with_a_hot_respondent_matches_brute_force(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(7)
+    days = [dt.datetime(2025, 1, d) for d in (1, 2, 3)]
+    # Made-up answers: one respondent holds a third of the rows; few distinct times force ties
+    # that the remaining columns (with nulls) must break.
+    rows = []
+    for i in range(3000):
+        who = "HOT" if i % 3 == 0 else f"R{rng.randrange(400)}"
+        rows.append((who, rng.choice(days), rng.choice(days), rng.choice([None, 1, 2, 3, 4, 5]),
+                     rng.choice([None, "", "a", "b"])))
+    schema = "respondent_id string, submitted_at timestamp, received_at timestamp, balance_rating int, comments string"
+    s = spark.createDataFrame(rows, schema).repartition(6)
+
+    def key(r):
+        return (r[1], r[2], (r[3] is not None, r[3] or 0), (r[4] is not None, r[4] or ""))
+    expected = {}
+    for r in rows:
+        best, n = expected.get(r[0], (None, 0))
+        expected[r[0]] = (r if best is None or key(r) > key(best) else best, n + 1)
+    got = {r["respondent_id"]: (tuple(r)[:5], r["submissions"])
+           for r in survey.respondent_latest_answers(s).collect()}
+    assert got == expected
+    assert got["HOT"][1] == 1000
