@@ -170,5 +170,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3, key: str =
     entries = codes.groupBy("code").agg(F.min("doc_id").alias("id")).where("id is not null")
     groups = connected_components(links(entries, bits))
     named = entries.join(groups, "id", "left").select("code", F.coalesce("component", "id").alias("component_id"))
+    # Stored, so that the last join shuffles both sides for itself and Spark can split a large group of copies.
+    named = stored(named, "simhash_groups")
     return codes.join(named, "code", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")

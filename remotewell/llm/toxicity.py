@@ -31,19 +31,32 @@ BLOCK = 64
 PRIOR, NEAR = 1.0, 4.0
 
 
-def marking_terms(examples: DataFrame) -> list[str]:
-    """Words that stand in toxic examples for the most part, beyond chance.
-
-    The lower end of the confidence interval of a term's toxic share must exceed
-    one half, which takes seven examples at least.
-    """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    counts = (examples.select(F.explode(words).alias("term"), "label").where("term != ''").groupBy("term")
-              .agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
+def _marking(counts: DataFrame) -> DataFrame:
+    """The terms whose share ``toxic`` / ``n`` exceeds one half beyond chance (lower end of its interval)."""
     z = SURE * SURE
     share, n = F.col("toxic") / F.col("n"), F.col("n")
     low = (share + z / (2 * n) - SURE * F.sqrt(share * (1 - share) / n + z / (4 * n * n))) / (1 + z / n)
-    return sorted(row["term"] for row in counts.where(low > 0.5).select("term").collect())
+    return counts.where(low > 0.5).select("term")
+
+
+def marking_terms(examples: DataFrame) -> list[str]:
+    """Words that stand in toxic examples for the most part, beyond chance; seven examples are the least.
+
+    Copies of one toxic text would make all of its words suspect.  So the words
+    found are counted again by their contexts, the words before and after: those
+    of copies are the same and count once.
+    """
+    split = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+    counts = (examples.select(F.explode(F.array_distinct(split)).alias("term"), "label").where("term != ''")
+              .groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
+    suspects = stored(_marking(counts), "toxicity_terms")
+    placed = F.transform("words", lambda word, i: F.struct(
+        word.alias("term"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("context")))
+    contexts = (examples.select(split.alias("words"), "label").select(F.explode(placed).alias("at"), "label")
+                .select("at.*", "label").join(suspects, "term", "left_semi")
+                .groupBy("term", "context").agg(F.max("label").alias("label"))
+                .groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
+    return sorted(row["term"] for row in _marking(contexts).collect())
 
 
 def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
@@ -129,7 +142,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, key: str = "doc_id", te
     marked = vectors[~bare]
     rows = key_and_text(docs, key, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    counted = stored(term_counts(rows, terms), "toxicity_terms")
+    counted = stored(term_counts(rows, terms), "toxicity_counts")
     found = dict(counted.select(F.explode("terms").alias("t")).groupBy("t").count().collect())
     rarity = np.log1p((1 + counted.count()) / (1 + np.array([found.get(i, 0) for i in range(len(terms))])))
     index = BlockMaxIndex(rarity, marked["terms"].to_list(), marked["counts"].to_list(), marked["label"].to_numpy())
