@@ -84,18 +84,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, l
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in made]
     words = F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long")
     order = F.xxhash64(F.lit(seed), F.col(f"`{key}`"))
+    # Empty for the null source, so that the window and the join below share one shuffle.
+    name = F.coalesce(F.concat(F.lit("="), F.col(f"`{source}`")), F.lit(""))
     rows = docs.select(
-        *kept, F.col(f"`{key}`").alias("doc_id"), words.alias("size"), F.col(f"`{source}`").alias("mix_source"),
+        *kept, F.col(f"`{key}`").alias("doc_id"), words.alias("size"), name.alias("mix_source"),
         order.alias("mix_order"), F.pmod(order, F.lit(SHARDS)).cast("int").alias("mix_shard"),
         F.pmod(F.shiftright(order, 8), F.lit(PARTS)).cast("int").alias("mix_part"))
     parts = (rows.groupBy("mix_source", "mix_shard", "mix_part").agg(F.sum("size").alias("words")).toPandas()
-             .sort_values(["mix_source", "mix_shard", "mix_part"], na_position="last", ignore_index=True))
+             .sort_values(["mix_source", "mix_shard", "mix_part"], ignore_index=True))
     parts["mix_before"] = _before(parts, ["mix_source", "mix_shard"])
-    streams = parts.groupby(["mix_source", "mix_shard"], dropna=False, as_index=False)["words"].sum()
-    # Python orders text by code point.
-    names = sorted(streams["mix_source"].dropna().unique()) + [None] * bool(streams["mix_source"].isna().any())
-    number = {name: i for i, name in enumerate(names)}
-    own = np.array([number[None if pd.isna(x) else x] for x in streams["mix_source"]], np.int64)
+    streams = parts.groupby(["mix_source", "mix_shard"], as_index=False)["words"].sum()
+    names = sorted(streams["mix_source"].unique(), key=lambda x: (x == "", x))  # Python orders text by code point
+    own = streams["mix_source"].map({x: i for i, x in enumerate(names)}).to_numpy(np.int64)
     length = streams["words"].to_numpy(np.int64)
     sizes = np.bincount(own, length, len(names)).astype(np.int64)
     target = targets(sizes, np.resize(np.asarray(weights, float), len(names)), share * sizes.sum(), limit)
@@ -107,16 +107,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, l
     streams["source_size"], streams["target"] = sizes[own], target[own]
     plan = parts.drop(columns="words").merge(streams.rename(columns={"words": "mix_length"}),
                                              on=["mix_source", "mix_shard"])
-    plan["mix_source"] = plan["mix_source"].astype(object).where(plan["mix_source"].notna(), None)
     plan = docs.sparkSession.createDataFrame(
         plan[["mix_source", "mix_shard", "mix_part", "mix_before", "mix_length", "mix_quota", "source_size", "target"]],
-        "plan_source string, plan_shard int, plan_part int, mix_before long, mix_length long, mix_quota long, "
+        "mix_source string, mix_shard int, mix_part int, mix_before long, mix_length long, mix_quota long, "
         "source_size long, target double")
     within = (Window.partitionBy("mix_source", "mix_shard", "mix_part").orderBy("mix_order", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = rows.withColumn("mix_own", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
-        plan, F.col("mix_source").eqNullSafe(F.col("plan_source")) & (F.col("mix_shard") == F.col("plan_shard"))
-        & (F.col("mix_part") == F.col("plan_part")))
+        plan, ["mix_source", "mix_shard", "mix_part"])
     start = F.col("mix_before") + F.col("mix_own")
 
     def taken(passes: int):
@@ -128,7 +126,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, l
 
 
 def _before(parts: pd.DataFrame, by: list[str]) -> pd.Series:
-    return parts.groupby(by, dropna=False)["words"].cumsum() - parts["words"]
+    return parts.groupby(by)["words"].cumsum() - parts["words"]
 
 
 def mixed_documents(mixed: DataFrame, text: str = "text") -> DataFrame:
