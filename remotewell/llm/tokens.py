@@ -72,6 +72,11 @@ class Encoder:
             parts = list(chain.from_iterable(split))
             own: dict[str, int] = {}
             codes[unknown] = [own.setdefault(parts[i], len(own)) for i in unknown.tolist()]
+            # Stretches with other white space are never remembered, so a text that has one always comes here.
+            if OTHER_SPACE.search("".join(own)):
+                odd = [bool(OTHER_SPACE.search(t)) for t in texts]
+                plain = iter(self._by_stretch([t for t, o in zip(texts, odd) if not o]))
+                return [self._encode([t])[0] if o else next(plain) for t, o in zip(texts, odd)]
             codes[unknown] += len(self.codes)
             self._learn(list(own))
         out = []
@@ -87,12 +92,9 @@ class Encoder:
         texts = [t or "" for t in texts]
         if not self.by_stretch:
             return self._encode(texts)
-        odd = {i for i, t in enumerate(texts) if OTHER_SPACE.search(t)}
-        plain = [t for i, t in enumerate(texts) if i not in odd]
-        sizes = np.cumsum([0, *map(len, plain)]) // CHUNK
-        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(plain)]
-        done = chain.from_iterable(self._by_stretch(plain[a:b]) for a, b in pairwise(cuts) if a < b)
-        return [self._encode([t])[0] if i in odd else next(done) for i, t in enumerate(texts)]
+        sizes = np.cumsum([0, *map(len, texts)]) // CHUNK
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+        return [ids for a, b in pairwise(cuts) if a < b for ids in self._by_stretch(texts[a:b])]
 
 
 @lru_cache(maxsize=2)
