@@ -154,7 +154,7 @@ def fit(texts: list[str], labels: np.ndarray, kinds: int) -> tuple[np.ndarray, n
             step = step / max(1, len(at)) - 1e-3 * trans
             paid_trans += step ** 2
             trans += (0.5 * step / np.sqrt(paid_trans)).astype(np.float32)
-    return weights, np.exp(trans - trans.max())
+    return weights, np.exp(trans - trans.max(initial=0))
 
 
 def sample_texts(docs: DataFrame, lang: str, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
