@@ -3,8 +3,9 @@
 ``folder`` holds the stored tables as ``<table>.parquet`` (see
 ``remotewell.sources.tables``).  Each job reads what it needs and returns
 a lazy DataFrame; nothing is computed until the caller acts on it.  Jobs
-that write (exports, stores, streams, loads) put their output under the
-session's shared work folder, see ``remotewell.session.work_dir``.
+that write (exports, stores, streams, loads) do so at once and return what
+they wrote, under the session's shared work folder, see
+``remotewell.session.work_dir``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from remotewell import streaming
 from remotewell.operators.joins import CheckedDimension, check_dimension
 from remotewell.plans import etl, extract, indicators, load, profile, survey
-from remotewell.session import run_dir
+from remotewell.session import run_dir, work_dir
 from remotewell.sources import store, tables
 
 
@@ -34,10 +35,27 @@ def _dim(spark: SparkSession, folder: str) -> CheckedDimension:
     return check_dimension(tables.read_country_regions(spark, folder), "country")
 
 
+def _exported(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the export ``name`` under the work folder by ``df`` and return what was written.
+
+    Readers see the previous export until the new one is complete, and keep it if writing fails.
+    """
+    root = f"{work_dir(spark)}/exports/{name}"
+    version = store.commit_version(df, root, partition_by)
+    return spark.read.schema(df.schema).parquet(version).select(df.columns)
+
+
 # Extraction from fetched pages
 
 def extract_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.extract_indicators(_payloads(spark, folder))
+    """Export the long table by code; without any usable fetch the previous export stays in place."""
+    payloads = _payloads(spark, folder)
+    root = f"{work_dir(spark)}/exports/extract_indicators"
+    previous = store.latest_version(spark, root)
+    table = extract.extract_indicators(payloads)
+    if previous and extract.with_usability(payloads).where("usable").isEmpty():
+        return spark.read.schema(table.schema).parquet(previous).select(table.columns)
+    return _exported(spark, "extract_indicators", table, ["code"])
 
 
 def latest_indicator_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +81,7 @@ def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
 # Indicator store reports
 
 def typed_indicator_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return indicators.typed_facts(_facts(spark, folder))
+    return _exported(spark, "typed_indicator_facts", indicators.typed_facts(_facts(spark, folder)))
 
 
 def facts_with_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,11 +118,12 @@ def staffing_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workforce_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
-    return indicators.workforce_by_country_year(_facts(spark, folder))
+    return _exported(spark, "workforce_by_country_year", indicators.workforce_by_country_year(_facts(spark, folder)))
 
 
 def legislation_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
-    return indicators.legislation_by_country_year(_facts(spark, folder))
+    return _exported(spark, "legislation_by_country_year",
+                     indicators.legislation_by_country_year(_facts(spark, folder)))
 
 
 def legislation_change_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +131,8 @@ def legislation_change_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def life_expectancy_at_60(spark: SparkSession, folder: str) -> DataFrame:
-    return indicators.life_expectancy_at_60(_facts(spark, folder), _dim(spark, folder))
+    return _exported(spark, "life_expectancy_at_60",
+                     indicators.life_expectancy_at_60(_facts(spark, folder), _dim(spark, folder)))
 
 
 def life_expectancy_step_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +216,7 @@ def survey_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 # Survey reports
 
 def clean_survey(spark: SparkSession, folder: str) -> DataFrame:
-    return survey.clean_survey(_survey(spark, folder))
+    return _exported(spark, "clean_survey", survey.clean_survey(_survey(spark, folder)))
 
 
 def wellness_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +224,7 @@ def wellness_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return survey.survey_sample(_survey(spark, folder))
+    return _exported(spark, "survey_sample", survey.survey_sample(_survey(spark, folder)))
 
 
 def survey_domains(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,7 +292,7 @@ def regional_ratings_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def industry_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return survey.industry_breakdown(_survey(spark, folder))
+    return _exported(spark, "industry_breakdown", survey.industry_breakdown(_survey(spark, folder)))
 
 
 def survey_region_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,14 +304,14 @@ def survey_region_match(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_survey(spark: SparkSession, folder: str) -> DataFrame:
     dim = _dim(spark, folder)
     means = indicators.region_indicator_means(_facts(spark, folder), dim)
-    return survey.enriched_survey(_survey(spark, folder), means, dim,
-                                  list(indicators.REPORT_CODES.values()))
+    return _exported(spark, "enriched_survey", survey.enriched_survey(
+        _survey(spark, folder), means, dim, list(indicators.REPORT_CODES.values())))
 
 
 def regional_overview(spark: SparkSession, folder: str) -> DataFrame:
     dim = _dim(spark, folder)
     staffing = indicators.staffing_means(_facts(spark, folder), dim)
-    return survey.regional_overview(_survey(spark, folder), staffing, dim)
+    return _exported(spark, "regional_overview", survey.regional_overview(_survey(spark, folder), staffing, dim))
 
 
 # Jobs that write: streams, the load and the full run.  Output goes to a fresh

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from remotewell.functions import MISSING_TOKENS, UNICODE_SPACE, is_missing, non_nan
 from remotewell.operators.aggregates import exact_quantiles, quantile_columns
-from remotewell.operators.partitioning import spread
 
 FLOATING = (T.FloatType, T.DoubleType)
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -150,8 +149,7 @@ def long_values(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Every non-missing value as a (column, value, whole, real) row, compared in its own type.
 
     ``value`` holds text values, ``whole`` integral and time values, ``real``
-    floating values.  Exploding every column is CPU-heavy per row, so an
-    input with fewer partitions than cores is spread first.
+    floating values.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = list(df.columns) if cols is None else cols
@@ -160,7 +158,7 @@ def long_values(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         text, whole, real = _typed_key(c, types[c])
         pairs.append(F.struct(F.lit(c).alias("column"), text.alias("value"), whole.alias("whole"),
                               real.alias("real")))
-    rows = spread(df.select(*cols)).select(F.inline(F.array(*pairs)))
+    rows = df.select(*cols).select(F.inline(F.array(*pairs)))
     return rows.where(F.col("value").isNotNull() | F.col("whole").isNotNull() | F.col("real").isNotNull())
 
 
@@ -273,29 +271,21 @@ def approx_quartiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
-def approx_distinct_counts(df: DataFrame, exact_below: int = 1000, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct non-missing values per column, exact for small domains.
+def approx_distinct_counts(df: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Approximate distinct non-missing values per column, in one pass.
 
-    One pass builds a HyperLogLog sketch per column (2^lg_k buckets, about
-    0.8% relative error at lg_k=14).  Sketches are mergeable objects, so the
-    partial aggregation stays small however many rows a task sees.  Columns
-    whose estimate is below ``exact_below`` are then counted exactly in a
-    second pass whose sets are bounded by that same limit.
+    Each column has a theta sketch, which keeps up to 2^lg_entries hashed values
+    and so counts smaller domains exactly; larger ones are within about 2%.
+    Values carry a leading character, as the sketch skips empty text.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = list(df.columns)
-    estimates = df.agg(*[
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_comparable_text(c, types[c]), lg_k)),
-                   F.lit(0)).alias(f"_{i}")
-        for i, c in enumerate(cols)]).first()
-    small = [(i, c) for i, c in enumerate(cols) if estimates[f"_{i}"] < exact_below]
-    exact = {}
-    if small:
-        row = df.agg(*[F.size(F.collect_set(_comparable_text(c, types[c]))).alias(f"_{i}")
-                       for i, c in small]).first()
-        exact = {c: row[f"_{i}"] for i, c in small}
-    result = [(c, int(exact[c]) if c in exact else int(estimates[f"_{i}"])) for i, c in enumerate(cols)]
-    return _spark(df).createDataFrame(result, "column string, distinct_approx bigint")
+    counts = df.agg(*[F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(
+        F.concat(F.lit("="), _comparable_text(c, types[c])), lg_entries)), F.lit(0)).alias(f"_{i}")
+        for i, c in enumerate(cols)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"_{i}").cast("bigint").alias("distinct_approx"))
+        for i, c in enumerate(cols)])))
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:

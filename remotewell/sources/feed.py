@@ -13,6 +13,7 @@ client; ``fetch`` may be replaced (for another client, retries, or tests).
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -21,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remotewell.operators.partitioning import spread
 
 Fetch = Callable[[str, float], tuple[int | None, str | None]]
 
@@ -43,13 +43,18 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
             return resp.status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (urllib.error.URLError, http.client.HTTPException, TimeoutError, OSError):
         return None, None
 
 
 def fetch_pages(requests: DataFrame, base_url: str, fetch: Fetch | None = None,
-                timeout: float = 30.0, url_for: Callable[[str, str, int], str] = odata_page_url) -> DataFrame:
-    """One payload row per (code, page) request: fetch_id, code, page, requested_at, status, body."""
+                timeout: float = 30.0, url_for: Callable[[str, str, int], str] = odata_page_url,
+                partitions: int = 16) -> DataFrame:
+    """One payload row per (code, page) request: fetch_id, code, page, requested_at, status, body.
+
+    ``partitions`` is the number of requests under way at once.  The fetch_id comes from the request and
+    its time, so ids of different runs don't meet.
+    """
     get = fetch or http_get
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,5 +68,5 @@ def fetch_pages(requests: DataFrame, base_url: str, fetch: Fetch | None = None,
             out["status"] = out["status"].astype("Int32")
             yield out
 
-    fetched = spread(requests.select("code", F.col("page").cast("int"))).mapInPandas(run, RESULT_SCHEMA)
-    return fetched.select(F.monotonically_increasing_id().alias("fetch_id"), "*")
+    fetched = requests.select("code", F.col("page").cast("int")).repartition(partitions).mapInPandas(run, RESULT_SCHEMA)
+    return fetched.select(F.xxhash64("code", "page", "requested_at").alias("fetch_id"), "*")

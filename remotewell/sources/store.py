@@ -1,6 +1,6 @@
 """Versioned Parquet folders that are replaced in one commit.
 
-Each write goes to a new ``v=<time>-<id>`` folder under the table's root.
+Each write goes to a new ``v=<number>-<id>`` folder under the table's root.
 Spark's output committer writes the ``_SUCCESS`` marker only after every
 task has committed, so a version without the marker is an interrupted write
 and is ignored.  Readers take the newest complete version; the previous one
@@ -36,7 +36,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 def commit_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root``; returns its folder."""
-    version = f"{root.rstrip('/')}/v={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    version = f"{root.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

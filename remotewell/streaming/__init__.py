@@ -104,7 +104,7 @@ def survey_regional_wellness(spark: SparkSession, source: str, table: str, check
     published: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = store.commit_version(regional_wellness_view(batch).coalesce(1), table)
+        version = store.commit_version(regional_wellness_view(batch), table)
         for old in published:
             store.remove_version(spark, old)
         published[:] = [version]

@@ -30,6 +30,12 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
+@pytest.fixture(autouse=True)
+def plan_before_writing(monkeypatch):
+    """Jobs that export return a scan of what they wrote; the plan of interest is the one they write."""
+    monkeypatch.setattr(jobs, "_exported", lambda spark, name, df, partition_by=None: df)
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return f"{data_root}/sf0.001"
