@@ -63,7 +63,9 @@ def latest_indicator_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_indicator_store(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.upsert_indicator_store(_facts(spark, folder), _payloads(spark, folder))
+    """Merge the fetched records into the stored observations and commit the merged store as a whole."""
+    return _exported(spark, "upsert_indicator_store",
+                     extract.upsert_indicator_store(_facts(spark, folder), _payloads(spark, folder)))
 
 
 def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
