@@ -25,6 +25,14 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return out.where("a != b").distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the centre of a star or linked to one centre alone."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    per_node = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return per_node.where("below > 1 or (below = 1 and above = 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest node) for every linked node but the smallest of each component.
 
@@ -36,11 +44,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in links.columns[:2])
     edges = stored(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct(),
                    "components")
-    sign = None
-    while True:
-        # A forest of stars whose centres are the smallest nodes no longer changes.
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == sign or not state[0]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        sign = state
+    while not _only_stars(edges):
         edges = stored(_star(_star(edges, True), False), "components")
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
