@@ -10,13 +10,16 @@ they wrote, under the session's shared work folder, see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remotewell import streaming
 from remotewell.operators.joins import CheckedDimension, check_dimension
-from remotewell.plans import etl, extract, indicators, load, profile, survey
+from remotewell.plans import answers, etl, extract, indicators, load, profile, survey
 from remotewell.session import run_dir, work_dir
-from remotewell.sources import store, tables
+from remotewell.sources import store, survey_files, tables
 
 
 def _survey(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +83,32 @@ def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
     return extract.pages_to_refetch(_payloads(spark, folder))
 
 
+def indicator_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.indicator_record_history(_payloads(spark, folder))
+
+
+def refresh_indicator_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Request the feed pages that are new, failed or changed, and add the answers to the fetches kept so far.
+
+    The table ``feed_pages`` answers the requests.  Answers are kept under the work
+    folder, per input folder, and the next run counts them as stored fetches.
+    """
+    feed = tables.read_table(spark, folder, tables.FEED_PAGES)
+    kept = f"{work_dir(spark)}/fetches/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    fetches = _payloads(spark, folder).withColumn("page", F.col("page").cast("bigint"))
+    earlier = store.complete_versions(spark, kept)
+    if earlier:
+        fetches = fetches.unionByName(spark.read.parquet(*earlier).select(fetches.columns))
+    last_id = fetches.agg(F.coalesce(F.max("fetch_id"), F.lit(0))).first()[0]
+    answered = feed.select("code", "page", "status", "body").join(
+        extract.pages_to_request(feed, fetches), ["code", "page"])
+    new = answered.select(
+        (F.monotonically_increasing_id() + F.lit(last_id + 1)).alias("fetch_id"), "code",
+        F.col("page").cast("bigint").alias("page"), F.current_timestamp().alias("requested_at"), "reason",
+        F.col("status").cast("int").alias("status"), "body")
+    return spark.read.schema(new.schema).parquet(store.commit_version(new, kept))
+
+
 # Indicator store reports
 
 def typed_indicator_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,6 +375,36 @@ def indicator_payload_stream_extract(spark: SparkSession, folder: str) -> DataFr
     return _stream_result(query, f"{run}/table", spark)
 
 
+def answer_associations(spark: SparkSession, folder: str) -> DataFrame:
+    return answers.answer_associations(_survey(spark, folder))
+
+
+def comment_words_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    return answers.comment_words_by_condition(_survey(spark, folder))
+
+
+def reidentification_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return answers.reidentification_groups(_survey(spark, folder))
+
+
+def conform_survey_text(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _survey(spark, folder)
+    return answers.conform_survey_text(rows, _exported(spark, "stray_spellings", answers.stray_spellings(rows)))
+
+
+def survey_with_country_staffing(spark: SparkSession, folder: str) -> DataFrame:
+    return answers.survey_with_country_staffing(
+        _survey(spark, folder), tables.read_table(spark, folder, tables.POSTINGS), _facts(spark, folder))
+
+
+def import_survey_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the usable records of all survey files as survey rows, and the others with their reason."""
+    parsed = survey_files.parse_survey_files(tables.read_table(spark, folder, tables.SURVEY_FILES))
+    stored = _exported(spark, "survey_file_records", parsed)
+    _exported(spark, "survey_file_rejects", stored.where("reason is not null"))
+    return _exported(spark, "import_survey_files", stored.where("reason is null").drop("reason"))
+
+
 def load_gate_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_gate_enriched(enriched_survey(spark, folder))
 

@@ -15,6 +15,9 @@ FACTS = "indicator_facts"
 PAYLOADS = "indicator_payloads"
 COUNTRY_REGIONS = "country_regions"
 INDICATOR_CODES = "indicator_codes"
+FEED_PAGES = "feed_pages"
+POSTINGS = "respondent_postings"
+SURVEY_FILES = "survey_files"
 
 SURVEY_SCHEMA = T.StructType([
     T.StructField("respondent_id", T.StringType()),
