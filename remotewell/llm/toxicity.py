@@ -1,10 +1,12 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are vectors of TF-IDF weights over the terms that mark toxic examples.  The
-neighbours of a text are the labelled examples with the highest cosine, found
-exactly: examples lie in blocks, the index keeps each term's largest weight per
-block, and a block is read only while its bound reaches the worst neighbour so
-far.  Neighbours vote by nearness, and their keys are returned as evidence.
+Texts are vectors over all terms that the examples hold.  A term weighs by TF-IDF,
+and the more, the more surely it marks toxic examples.  The neighbours of a text are
+the labelled examples with the highest cosine, found exactly: examples lie in
+blocks, and the index keeps the largest weight of each common term per block.  A
+block's common terms are read only for texts whose bound reaches the neighbours
+they have by their rarer terms alone.  Neighbours vote by nearness, and their keys
+are returned as evidence.
 
 A text is read once, for the counts of its terms.  How rare a term is counts all
 documents, not the examples alone.
@@ -12,10 +14,13 @@ documents, not the examples alone.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,101 +28,142 @@ from remotewell.llm.common import key_and_text, stored
 
 #: Most labelled examples used, about (a random choice by key).
 EXAMPLES = 20_000
-#: Standard deviations by which a term's toxic share must exceed one half.
-SURE = 2.6
+WORD = re.compile(r"[^\W_]+")
 NEIGHBOURS = 16
 BLOCK = 64
+#: Terms kept as dense columns: those in the most examples.
+COMMON = 512
+#: Texts looked up together.
+TOGETHER = 64
+#: More than single precision can be off in a cosine; neighbours are chosen among those within it in double precision.
+SLACK = 1e-5
 #: Weight of the overall toxic share among the votes, and of a neighbour at cosine 1.
 PRIOR, NEAR = 1.0, 4.0
 
 
-def _marking(counts: DataFrame) -> DataFrame:
-    """The terms whose share ``toxic`` / ``n`` exceeds one half beyond chance (lower end of its interval)."""
-    z = SURE * SURE
-    share, n = F.col("toxic") / F.col("n"), F.col("n")
-    low = (share + z / (2 * n) - SURE * F.sqrt(share * (1 - share) / n + z / (4 * n * n))) / (1 + z / n)
-    return counts.where(low > 0.5).select("term")
+def example_terms(examples: DataFrame) -> pa.Table:
+    """``doc_id``, ``label``, ``terms``, ``counts`` and ``places`` of every example, by key.
 
+    A place is a hash of the term with the words before and after it, where it stands first.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, counts, places = [], [], []
+            for text in batch["text"]:
+                words = WORD.findall((text.as_py() or "").lower())
+                first = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
+                found = Counter(words)
+                terms.append(list(found))
+                counts.append(list(found.values()))
+                around = (" ".join([x, *words[max(0, first[x] - 1):first[x] + 2]]) for x in found)
+                places.append(np.fromiter(map(xxhash.xxh64_intdigest, around), np.uint64, len(found)).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["label"], pa.array(terms, pa.list_(pa.string())),
+                 pa.array(counts, pa.list_(pa.int32())), pa.array(places, pa.list_(pa.int64()))],
+                ["doc_id", "label", "terms", "counts", "places"])
 
-def marking_terms(examples: DataFrame) -> list[str]:
-    """Words that stand in toxic examples for the most part, beyond chance; seven examples are the least.
+    kind = examples.schema["doc_id"].dataType.simpleString()
+    table = examples.select("doc_id", "label", "text").mapInArrow(
+        read, f"doc_id {kind}, label int, terms array<string>, counts array<int>, places array<bigint>").toArrow()
+    return table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
 
-    Copies of one toxic text would make all of its words suspect.  So the words
-    found are counted again by their contexts, the words before and after: those
-    of copies are the same and count once.
-    """
-    split = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
-    counts = (examples.select(F.explode(F.array_distinct(split)).alias("term"), "label").where("term != ''")
-              .groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
-    suspects = stored(_marking(counts), "toxicity_terms")
-    placed = F.transform("words", lambda word, i: F.struct(
-        word.alias("term"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("context")))
-    contexts = (examples.select(split.alias("words"), "label").select(F.explode(placed).alias("at"), "label")
-                .select("at.*", "label").join(suspects, "term", "left_semi")
-                .groupBy("term", "context").agg(F.max("label").alias("label"))
-                .groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
-    return sorted(row["term"] for row in _marking(contexts).collect())
-
-
-def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``, others) with ``terms`` and ``counts``, the term numbers found in the text
-    and how often, in place of the text."""
-    kept = [c for c in docs.columns if c != "text"]
-    schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ahocorasick
+def marking(terms: np.ndarray, places: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """How surely each of ``size`` terms marks toxic examples: its log-likelihood ratio, 0 if it is no more
+    frequent in them than in others.
 
-        finder = ahocorasick.Automaton()
-        for i, term in enumerate(terms):
-            finder.add_word(term, (i, len(term)))
-        finder.make_automaton()
+    Copies of one toxic text would make all of its words suspect.  So equal places, as copies have them, count once.
+    """
+    _, first, same = np.unique(places, return_index=True, return_inverse=True)
+    share = np.bincount(same, labels) / np.bincount(same)
+    n, toxic = np.bincount(terms[first], minlength=size), np.bincount(terms[first], share, size)
+    usual = toxic.sum() / max(1, n.sum())
+    if not 0 < usual < 1:
+        return np.zeros(size)
+    calm = n - toxic
+    ratio = 2 * (toxic * np.log(np.maximum(toxic, 1e-9) / np.maximum(n * usual, 1e-9))
+                 + calm * np.log(np.maximum(calm, 1e-9) / np.maximum(n * (1 - usual), 1e-9)))
+    return np.where(toxic > n * usual, np.maximum(ratio, 0), 0)
+
+
+def term_counts(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    """``doc_id`` with ``terms`` and ``counts``, the numbers of the known terms in the text and how often each occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, counts = [], []
+            terms, counts = [], []
             for text in batch["text"]:
-                text, found = (text.as_py() or "").lower(), {}
-                for end, (i, length) in finder.iter(text) if terms else ():
-                    start = end - length
-                    if (start < 0 or not text[start].isalnum()) and not text[end + 1:end + 2].isalnum():
-                        found[i] = found.get(i, 0) + 1
-                numbers.append(sorted(found))
-                counts.append([found[i] for i in numbers[-1]])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in kept), pa.array(numbers, pa.list_(pa.int32())),
-                 pa.array(counts, pa.list_(pa.int32()))], [*kept, "terms", "counts"])
+                words = Counter(WORD.findall((text.as_py() or "").lower()))
+                found = sorted((numbers[x], n) for x, n in words.items() if x in numbers)
+                terms.append([x for x, _ in found])
+                counts.append([n for _, n in found])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(terms, pa.list_(pa.int32())),
+                                              pa.array(counts, pa.list_(pa.int32()))], ["doc_id", "terms", "counts"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, terms array<int>, counts array<int>")
 
-    return docs.mapInArrow(count, f"{schema}, terms array<int>, counts array<int>")
+
+def flat(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row of every element of an array of lists, and the elements."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten()
 
 
 class BlockMaxIndex:
-    """Labelled examples by term, in blocks, with the largest weight of each term in each block."""
-
-    def __init__(self, rarity: np.ndarray, terms: list, counts: list, labels: np.ndarray) -> None:
-        self.rarity, self.labels = rarity, labels
-        blocks = -(-len(labels) // BLOCK)
-        self.weights = np.zeros((blocks, len(rarity), BLOCK), np.float64)
-        for i, (t, n) in enumerate(zip(terms, counts)):
-            self.weights[i // BLOCK, t, i % BLOCK] = self.vector(t, n)
-        self.most = self.weights.max(2, initial=0)
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weight = (1 + np.log(counts)) * self.rarity[terms]
-        return weight / np.sqrt((weight * weight).sum())
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the ``k`` nearest examples that share a term, ties to the smaller number."""
-        asked = self.vector(terms, counts)
-        bound = self.most[:, terms] @ asked
-        rows, near = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(near) >= k and bound[block] < near[-1] - 1e-9:
-                break
-            score = np.round(asked @ self.weights[block, terms], 12)
-            found = np.flatnonzero(score > 0)
-            rows, near = np.concatenate([rows, block * BLOCK + found]), np.concatenate([near, score[found]])
-            order = np.lexsort([rows, -near])[:k]
-            rows, near = rows[order], near[order]
-        return rows, near
+    """Examples by term: the most common terms as dense blocks with their largest weights, the others as lists."""
+
+    def __init__(self, weight: np.ndarray, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> None:
+        self.weight, self.blocks = weight, -(-size // BLOCK)
+        value, held = self.vectors(rows, terms, counts, size), np.bincount(terms, minlength=len(weight))
+        self.column = np.full(len(weight), -1)
+        common = np.argsort(-held, kind="stable")[:COMMON]
+        self.column[common] = np.arange(len(common))
+        dense = self.column[terms] >= 0
+        self.dense = np.zeros((self.blocks, COMMON, BLOCK), np.float32)
+        self.dense[rows[dense] // BLOCK, self.column[terms[dense]], rows[dense] % BLOCK] = value[dense]
+        self.most = self.dense.max(2, initial=0).T
+        order = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
+        self.rows, self.values = rows[order].astype(np.int32), value[order]
+        self.held = np.where(self.column < 0, held, 0)
+        self.start = np.cumsum(self.held) - self.held
+
+    def vectors(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+        """The weights of the terms in ``size`` texts, each text's vector of length 1."""
+        value = (1 + np.log(counts)) * self.weight[terms]
+        return value / np.sqrt(np.bincount(rows, value * value, size))[rows]
+
+    def nearest(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int,
+                k: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of ``size`` texts the numbers and cosines of the ``k`` nearest examples that share a term,
+        ties to the smaller number."""
+        value, width = self.vectors(rows, terms, counts, size), self.blocks * BLOCK
+        column = self.column[terms]
+        asked = np.zeros((size, COMMON), np.float32)
+        asked[rows[column >= 0], column[column >= 0]] = value[column >= 0]
+        length = self.held[terms]
+        at = np.repeat(self.start[terms] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        rare = np.bincount(np.repeat(rows * width, length) + self.rows[at],
+                           np.repeat(value, length) * self.values[at], size * width)
+        score = rare.astype(np.float32).reshape(size, self.blocks, BLOCK)
+        rare, last = rare.reshape(size, width), max(0, self.blocks - k)
+        # Common terms only add to a score.  So the k-th best block without them is a lower limit for the k-th neighbour.
+        best = score.max(2)
+        least = np.partition(best, last, 1)[:, last] if self.blocks >= k else np.zeros(size)
+        reached = best + asked @ self.most >= least[:, None] - SLACK
+        for block in np.flatnonzero(reached.any(0)):
+            texts = np.flatnonzero(reached[:, block])
+            score[texts, block] += asked[texts] @ self.dense[block]
+        least = np.partition(score.max(2), last, 1)[:, last] if self.blocks >= k else np.zeros(size)
+        out = []
+        for i in range(size):
+            own = score[i].ravel()
+            near = np.flatnonzero(own >= max(least[i] - SLACK, 1e-30))
+            if len(near) > k:
+                near = near[own[near] >= np.partition(own[near], -k)[-k] - SLACK]
+            cosine = rare[i, near] + self.dense[near // BLOCK, :, near % BLOCK].astype(float) @ asked[i].astype(float)
+            cosine = np.round(cosine, 12)
+            order = np.argsort(-cosine, kind="stable")[:k]
+            out.append((near[order], cosine[order]))
+        return out
 
 
 def score_toxicity(docs: DataFrame, examples: DataFrame, key: str = "doc_id", text: str = "text",
@@ -126,42 +172,45 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, key: str = "doc_id", te
 
     ``examples`` has texts with a label of 0 or 1 (null: skipped); about
     ``EXAMPLES`` of them are used.  Returns ``doc_id``, ``score`` and
-    ``evidence``, the keys of the neighbours, nearest first.  A text without any
-    marking term, as a null or empty one, gets the toxic share of such examples
-    and has no evidence.  Without examples every score is 0.  Repeated rows are
-    kept; other columns are ignored.
+    ``evidence``, the keys of the neighbours, nearest first.  A text that shares
+    no term with any example, as a null or empty one, gets the toxic share of all
+    examples and has no evidence.  Without examples every score is 0.  Repeated
+    rows are kept; other columns are ignored.
     """
     known = examples.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"),
                             F.col(f"`{label}`").cast("int").alias("label")).where("label is not null")
     share = min(1.0, EXAMPLES / max(1, known.count()))
-    known = stored(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)), "toxicity_examples")
-    terms = marking_terms(known)
-    vectors = term_counts(known, terms).orderBy("doc_id").toPandas()
-    bare = vectors["terms"].str.len() == 0
-    calm = float(vectors["label"][bare].mean()) if bare.any() else 0.0
-    marked = vectors[~bare]
+    known = example_terms(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
+    names, labels = known["doc_id"].combine_chunks(), known["label"].to_numpy().astype(float)
+    owner, words = flat(known["terms"].combine_chunks())
+    words = words.dictionary_encode()
+    numbers = {x: i for i, x in enumerate(words.dictionary.to_pylist())}
+    terms = words.indices.to_numpy()
+    counts = flat(known["counts"].combine_chunks())[1].to_numpy()
+    sure = marking(terms, flat(known["places"].combine_chunks())[1].to_numpy(), labels[owner], len(numbers))
+    prior = float(labels.mean()) if len(labels) else 0.0
+
     rows = key_and_text(docs, key, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    counted = stored(term_counts(rows, terms), "toxicity_counts")
-    found = dict(counted.select(F.explode("terms").alias("t")).groupBy("t").count().collect())
-    rarity = np.log1p((1 + counted.count()) / (1 + np.array([found.get(i, 0) for i in range(len(terms))])))
-    index = BlockMaxIndex(rarity, marked["terms"].to_list(), marked["counts"].to_list(), marked["label"].to_numpy())
-    names = pa.array(marked["doc_id"])
-    prior = float(vectors["label"].mean()) if len(vectors) else 0.0
+    counted = stored(term_counts(rows, numbers), "toxicity_counts")
+    found = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    held = np.zeros(len(numbers))
+    held[found["term"].to_numpy()] = found["count"].to_numpy()
+    weight = (1 + np.log((1 + counted.count()) / (1 + held))) * (1 + sure)
+
+    index = BlockMaxIndex(weight, owner, terms, counts, len(labels)) if len(labels) else None
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple, tuple[float, list]] = {(): (calm, [])}  # equal vectors have equal neighbours
-        for batch in batches:
-            out = []
-            for own, counts in zip(batch["terms"].to_pylist(), batch["counts"].to_pylist()):
-                if (mark := (*own, *counts)) not in seen:
-                    near, cosine = index.nearest(np.array(own), np.array(counts))
-                    votes = 1 / (1 / NEAR + 1 - cosine)
-                    score = (votes @ index.labels[near] + PRIOR * prior) / (votes.sum() + PRIOR)
-                    seen[mark] = float(score), names.take(pa.array(near)).to_pylist()
-                out.append(seen[mark])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([x[0] for x in out], pa.float64()),
-                 pa.array([x[1] for x in out], pa.list_(names.type))], ["doc_id", "score", "evidence"])
+        for batch in (whole.slice(i, TOGETHER) for whole in batches for i in range(0, whole.num_rows, TOGETHER)):
+            own, asked = flat(batch["terms"])
+            near = index.nearest(own, asked.to_numpy(), flat(batch["counts"])[1].to_numpy(),
+                                 batch.num_rows) if index else [(np.zeros(0, int), np.zeros(0))] * batch.num_rows
+            votes = [1 / (1 / NEAR + 1 - cosine) for _, cosine in near]
+            scores = [(v @ labels[x] + PRIOR * prior) / (v.sum() + PRIOR) for v, (x, _) in zip(votes, near)]
+            ends = np.cumsum([0, *(len(x) for x, _ in near)])
+            evidence = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                names.take(pa.array(np.concatenate([x for x, _ in near]))))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64()), evidence],
+                                             ["doc_id", "score", "evidence"])
 
     return counted.mapInArrow(judge, f"doc_id {kind}, score double, evidence array<{kind}>")

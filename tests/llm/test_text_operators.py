@@ -214,6 +214,37 @@ def test_toxicity_of_made_up_words(spark, odd, empty):
     assert toxicity.score_toxicity(empty, examples).count() == 0
 
 
+def test_toxicity_learns_rare_words_and_finds_neighbours_of_any_text(spark):
+    draw = random.Random(8)
+    words = [f"word{i}" for i in range(400)]
+    # Made-up texts; the made-up insult stands in five examples only.
+    rows = [(i, " ".join([*draw.choices(words, k=20), *(["grumk"] if i < 5 else []), *draw.choices(words, k=20)]),
+             int(i < 60)) for i in range(300)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(1, "word1 grumk word2"), (2, rows[200][1])], "doc_id long, text string")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(asked, examples).collect()}
+    assert set(found[1].evidence[:5]) == set(range(5)) and found[1].score > found[2].score
+    assert found[2].evidence[0] == 200 and len(found[2].evidence) == toxicity.NEIGHBOURS
+
+
+def test_nearest_examples_equal_brute_force(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 20)
+    draw = np.random.default_rng(9)
+    counts = draw.poisson(3 / np.arange(1, 301), (2000, 300))
+    counts[:, 0] += 1
+    counts[50:60] = counts[1500]
+    weight = draw.random(300) * np.where(np.arange(300) % 50 == 49, 40, 1) + 0.1
+    rows, terms = np.nonzero(counts)
+    index = toxicity.BlockMaxIndex(weight, rows, terms, counts[rows, terms], len(counts))
+    vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * weight
+    vectors /= np.sqrt((vectors ** 2).sum(1, keepdims=True))
+    own, asked = np.nonzero(counts[1480:1520])
+    for i, (near, cosine) in enumerate(index.nearest(own, asked, counts[1480 + own, asked], 40)):
+        every = vectors @ vectors[1480 + i]
+        assert np.allclose(cosine, np.sort(every)[::-1][:toxicity.NEIGHBOURS], atol=1e-6)
+        assert np.allclose(every[near], cosine, atol=1e-6)
+
+
 def test_licenses_by_notice_and_by_text(spark, odd, empty):
     terms = licenses.SENTENCES
     bsd = "\n".join(f"{i}. {terms[x]}." for i, x in enumerate(["bsd-source", "bsd-binary"], 1))
