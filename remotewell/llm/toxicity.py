@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,20 +35,25 @@ BLOCK = 64
 #: Terms kept as dense columns: those in the most examples.
 COMMON = 512
 #: Texts looked up together.
-TOGETHER = 64
+TOGETHER = 32
 #: More than single precision can be off in a cosine; neighbours are chosen among those within it in double precision.
 SLACK = 1e-5
 #: Weight of the overall toxic share among the votes, and of a neighbour at cosine 1.
 PRIOR, NEAR = 1.0, 4.0
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, to hold few texts' terms at a time."""
+    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
+
+
 def example_terms(examples: DataFrame) -> pa.Table:
-    """``doc_id``, ``label``, ``terms``, ``counts`` and ``places`` of every example, by key.
+    """``doc_id``, ``label``, ``terms``, ``counts`` and ``places`` of every example.
 
     A place is a hash of the term with the words before and after it, where it stands first.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 512):
             terms, counts, places = [], [], []
             for text in batch["text"]:
                 words = WORD.findall((text.as_py() or "").lower())
@@ -63,9 +69,8 @@ def example_terms(examples: DataFrame) -> pa.Table:
                 ["doc_id", "label", "terms", "counts", "places"])
 
     kind = examples.schema["doc_id"].dataType.simpleString()
-    table = examples.select("doc_id", "label", "text").mapInArrow(
+    return examples.select("doc_id", "label", "text").mapInArrow(
         read, f"doc_id {kind}, label int, terms array<string>, counts array<int>, places array<bigint>").toArrow()
-    return table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
 
 
 def marking(terms: np.ndarray, places: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
@@ -89,7 +94,7 @@ def marking(terms: np.ndarray, places: np.ndarray, labels: np.ndarray, size: int
 def term_counts(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
     """``doc_id`` with ``terms`` and ``counts``, the numbers of the known terms in the text and how often each occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 512):
             terms, counts = [], []
             for text in batch["text"]:
                 words = Counter(WORD.findall((text.as_py() or "").lower()))
@@ -181,13 +186,20 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, key: str = "doc_id", te
                             F.col(f"`{label}`").cast("int").alias("label")).where("label is not null")
     share = min(1.0, EXAMPLES / max(1, known.count()))
     known = example_terms(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
-    names, labels = known["doc_id"].combine_chunks(), known["label"].to_numpy().astype(float)
+    order = pc.sort_indices(known, [("doc_id", "ascending"), ("label", "ascending")]).to_numpy()
+    names, labels = known["doc_id"].combine_chunks().take(pa.array(order)), known["label"].to_numpy()[order].astype(float)
     owner, words = flat(known["terms"].combine_chunks())
+    owner = np.argsort(order).astype(np.int32)[owner]
     words = words.dictionary_encode()
-    numbers = {x: i for i, x in enumerate(words.dictionary.to_pylist())}
-    terms = words.indices.to_numpy()
-    counts = flat(known["counts"].combine_chunks())[1].to_numpy()
-    sure = marking(terms, flat(known["places"].combine_chunks())[1].to_numpy(), labels[owner], len(numbers))
+    numbers, terms = {x: i for i, x in enumerate(words.dictionary.to_pylist())}, words.indices.to_numpy()
+    counts, places = (flat(known[x].combine_chunks())[1].to_numpy() for x in ("counts", "places"))
+    del known, words
+    sure = marking(terms, places, labels[owner], len(numbers))
+    # Sorted by term and in the smallest types, as every task reads them.
+    order, each = np.lexsort([owner, terms]), np.bincount(terms, minlength=len(numbers))
+    owner = owner[order].astype(np.min_scalar_type(len(labels)))
+    counts = counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
+    del places, terms, order
     prior = float(labels.mean()) if len(labels) else 0.0
 
     rows = key_and_text(docs, key, text)
@@ -198,10 +210,11 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, key: str = "doc_id", te
     held[found["term"].to_numpy()] = found["count"].to_numpy()
     weight = (1 + np.log((1 + counted.count()) / (1 + held))) * (1 + sure)
 
-    index = BlockMaxIndex(weight, owner, terms, counts, len(labels)) if len(labels) else None
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(i, TOGETHER) for whole in batches for i in range(0, whole.num_rows, TOGETHER)):
+        index = BlockMaxIndex(weight, owner.astype(np.int32), np.repeat(np.arange(len(each), dtype=np.int32), each), counts.astype(np.float32),
+                              len(labels)) if len(labels) else None
+        for batch in pieces(batches, TOGETHER):
             own, asked = flat(batch["terms"])
             near = index.nearest(own, asked.to_numpy(), flat(batch["counts"])[1].to_numpy(),
                                  batch.num_rows) if index else [(np.zeros(0, int), np.zeros(0))] * batch.num_rows
