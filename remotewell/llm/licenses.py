@@ -99,6 +99,13 @@ RULES = [
 SIGNS = r"(?i)licen[cs]e|permission|redistribut|copyright holder|public domain"
 
 
+#: Where a sentence ends: at white space after punctuation (but not within "v. 2.0", nor after a comment mark) or at
+#: an empty line, comment marks aside.
+SENTENCE_END = r"(?<=[^\s;][.!?;:])(?<!\b[vV]\.)\s+|\n[\s#*/;]*\n"
+#: A line that names the holder of a copyright, which has no full stop before the licence begins.
+HOLDER = r"(?im)^[ \t#*/;]*copyright\b[^\n]*\b\d{4}\b[^\n]*$"
+
+
 def normalised(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
@@ -119,6 +126,7 @@ def identifiers(sentences: Column) -> Column:
 
     def normal(sentence: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " "))
+        plain = F.regexp_replace(plain, r"^(\d+ )+", "")  # the number of a list item
         plain = F.regexp_replace(plain, NOTICE, LEAD)
         return F.regexp_replace(plain, r"^neither the name of .+ nor the names of",
                                 "neither the name of the copyright holder nor the names of")
@@ -136,12 +144,12 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     rows = key_and_text(docs, key, text)
     body = F.when(F.col("text").rlike(SIGNS), F.col("text"))
-    joined = F.regexp_replace(body, r"\n[ \t#*/;]*", " ")
+    unsigned = F.regexp_replace(body, HOLDER, "\n")
     none = F.array().cast("array<string>")
     found = rows.select("doc_id", *(
         F.coalesce(identifiers(part), none).alias(name)
         for name, part in (("by_line", F.split(body, "\n")),
-                           ("by_sentence", F.split(joined, r"(?<=[.!?;:])[\s\d.)]+(?=\S)")))))
+                           ("by_sentence", F.split(unsigned, SENTENCE_END)))))
 
     def matches(column: str, rule: list[str]) -> Column:
         run = F.concat(F.lit(","), F.array_join(column, ","), F.lit(","))

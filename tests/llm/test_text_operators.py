@@ -256,3 +256,23 @@ def test_licenses_by_notice_and_by_text(spark, odd, empty):
     assert [r.licenses for r in sorted(rows)] == [["MIT"], ["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["Apache-2.0"],
                                                   [], []]
     assert licenses.scan_licenses(odd).count() == len(ODD) and licenses.scan_licenses(empty).count() == 0
+
+
+def found_licenses(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licenses for r in sorted(licenses.scan_licenses(docs).collect())]
+
+
+def test_licenses_with_dotted_versions_in_running_text(spark):
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\n{0}License, v. 2.0. If a copy of the MPL "
+           "was not distributed with this\n{0}file, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\");{0}you may not use this file except in"
+              "{0}compliance with the License.{0}You may obtain a copy of the License at")
+    grant, notice = (licenses.SENTENCES[x].replace(" to ", "\nto ") for x in ("mit-grant", "mit-notice"))
+    assert found_licenses(spark, [
+        mpl.format(""), "/* " + mpl.format(" * ") + " */", apache.format(" "),
+        "# Copyright 2020 A. Writer\n#\n# " + apache.format("\n# "), "; Copyright 2020 A. Writer\n; " + apache.format("\n; "),
+        "Some words. Licensed under the Apache License, Version 2.0. More words.",
+        "Some words. This work is licensed under a Creative Commons Attribution 4.0 International License. More.",
+        f"MIT License\n\nCopyright (c) 2020 A. Writer\n\n{grant}:\n\n{notice}.",
+    ]) == [["MPL-2.0"]] * 2 + [["Apache-2.0"]] * 4 + [["CC-BY-4.0"], ["MIT"]]
