@@ -96,7 +96,8 @@ RULES = [
     *((license_id, [f"named-{license_id}"]) for license_id in NAMES),
 ]
 #: Every known sentence holds one of these, so a text without them needs no further look.
-SIGNS = r"(?i)licen[cs]e|permission|redistribut|copyright holder|public domain"
+SIGNS = (r"(?i)licen[cs]e|permission|redistribut|copyright[^a-z0-9]+holder|public[^a-z0-9]+domain"
+         r"|(released|distributed|available)[^a-z0-9]+under")
 
 
 #: Where a sentence ends: at white space after punctuation (but not within "v. 2.0", nor after a comment mark) or at

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -276,3 +277,10 @@ def test_licenses_with_dotted_versions_in_running_text(spark):
         "Some words. This work is licensed under a Creative Commons Attribution 4.0 International License. More.",
         f"MIT License\n\nCopyright (c) 2020 A. Writer\n\n{grant}:\n\n{notice}.",
     ]) == [["MPL-2.0"]] * 2 + [["Apache-2.0"]] * 4 + [["CC-BY-4.0"], ["MIT"]]
+
+
+def test_every_known_sentence_passes_the_first_look(spark):
+    assert all(re.search(licenses.SIGNS, x) for x in licenses.known_sentences())
+    assert found_licenses(spark, ["Released under GPL v3.", "Distributed under CC BY 4.0.", "Made available\n# under MIT.",
+                                  "This is free and unencumbered software released into the public\ndomain."]) == [
+        ["GPL-3.0"], ["CC-BY-4.0"], ["MIT"], ["Unlicense"]]
