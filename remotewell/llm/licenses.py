@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from remotewell.llm.common import key_and_text
 
+#: The GNU licences: short name, name and versions.
+GNU = [("GPL", "General Public License", ("2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+       ("AGPL", "Affero General Public License", ("3.0",))]
 #: Licence identifiers with the names by which notices call them.
 NAMES = {
     "MIT": ["MIT", "MIT License", "Expat License"],
@@ -30,12 +33,11 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
     "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
-    **{f"{short}-{version}": [f"GNU {name}, version {version[0]}", f"GNU {name} version {version[0]}",
-                              f"GNU {name} v{version}", f"{short} v{version[0]}", f"{short}v{version[0]}"]
-       for short, name, versions in (("GPL", "General Public License", ("2.0", "3.0")),
-                                     ("LGPL", "Lesser General Public License", ("3.0",)),
-                                     ("AGPL", "Affero General Public License", ("3.0",)))
-       for version in versions},
+    **{f"{short}-{version}": [f"GNU {name}, version {version.removesuffix('.0')}", f"GNU {name} v{version}",
+                              f"GNU {name} v{version.removesuffix('.0')}", f"{short} v{version.removesuffix('.0')}",
+                              f"{short}v{version.removesuffix('.0')}", f"{short}-{version}-only",
+                              f"{short}-{version}-or-later"]
+       for short, name, versions in GNU for version in versions},
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
     **{f"CC-{terms}-{version}": [f"CC {terms} {version}", f"Creative Commons {name} {version} International License",
                                  f"Creative Commons {name} {version} License"]
@@ -49,6 +51,7 @@ NAMES = {
 NOTICE = r"^(this \w+ is )?(licensed|released|distributed|made available) under (the |a |an )?"
 LEAD = "licensed under "
 
+GNU_TERMS = "you can redistribute it and/or modify it under the terms of the GNU"
 #: Sentences of licence texts and their standard headers.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -76,10 +79,16 @@ SENTENCES = {
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-use": "you may not use this file except in compliance with the License",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "gpl-2": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-             "by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
-    "gpl-3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-             "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    **{f"{short.lower()}-terms": f"{GNU_TERMS} {name} as published by the Free Software Foundation"
+       for short, name, _ in GNU},
+    **{f"gnu-{version}": f"either version {version} of the License, or (at your option) any later version"
+       for version in ("2", "2.1", "3")},
+    **{f"gnu-{version}-only": f"version {version} of the License" for version in ("2", "2.1", "3")},
+    **{f"{short.lower()}-{version.removesuffix('.0')}{end}":
+       f"{GNU_TERMS} {name} as published by the Free Software Foundation, {text.format(version.removesuffix('.0'))}"
+       for short, name, versions in GNU for version in versions
+       for end, text in (("", "either version {} of the License, or (at your option) any later version"),
+                         ("-only", "version {} of the License"), ("-alone", "version {}"))},
     "unlicense-free": "This is free and unencumbered software released into the public domain",
 }
 #: Runs of identifiers that stand for a licence.
@@ -90,8 +99,11 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is"]),
     ("Apache-2.0", ["apache-grant", "apache-use"]),
     ("MPL-2.0", ["mpl-terms"]),
-    ("GPL-2.0", ["gpl-2"]),
-    ("GPL-3.0", ["gpl-3"]),
+    # A header may have a semicolon before the version, which then is a sentence of its own.
+    *((f"{short}-{version}", run) for short, _, versions in GNU for version in versions
+      for number in (version.removesuffix(".0"),) for end in ("", "-only", "-alone")
+      for run in ([f"{short.lower()}-{number}{end}"], [f"{short.lower()}-terms", f"gnu-{number}{end}"])
+      if run[-1] in SENTENCES),
     ("Unlicense", ["unlicense-free"]),
     *((license_id, [f"named-{license_id}"]) for license_id in NAMES),
 ]
@@ -117,6 +129,7 @@ def known_sentences() -> dict[str, str]:
     for license_id, names in NAMES.items():
         for name in (*names, license_id):
             table[LEAD + normalised(name)] = f"named-{license_id}"
+            table[normalised(f"SPDX-License-Identifier: {name}")] = f"named-{license_id}"
         table[normalised(f"SPDX-License-Identifier: {license_id}")] = f"named-{license_id}"
     return table
 
@@ -129,6 +142,7 @@ def identifiers(sentences: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " "))
         plain = F.regexp_replace(plain, r"^(\d+ )+", "")  # the number of a list item
         plain = F.regexp_replace(plain, NOTICE, LEAD)
+        plain = F.regexp_replace(plain, r"^.{0,80}is free software you can", "you can")
         return F.regexp_replace(plain, r"^neither the name of .+ nor the names of",
                                 "neither the name of the copyright holder nor the names of")
 

@@ -284,3 +284,15 @@ def test_every_known_sentence_passes_the_first_look(spark):
     assert found_licenses(spark, ["Released under GPL v3.", "Distributed under CC BY 4.0.", "Made available\n# under MIT.",
                                   "This is free and unencumbered software released into the public\ndomain."]) == [
         ["GPL-3.0"], ["CC-BY-4.0"], ["MIT"], ["Unlicense"]]
+
+
+def test_licenses_of_the_gnu_family(spark):
+    header = ("This {0} is free software{1} you can redistribute it and/or\n * modify it under the terms of the GNU {2}\n"
+              " * as published by the Free Software Foundation{3} either\n * version {4} of the License, or (at your option) "
+              "any later version.\n *\n * This is distributed in the hope that it will be useful.")
+    lesser, affero = "Lesser General Public License", "Affero General Public License"
+    assert found_licenses(spark, [
+        header.format("library", ";", lesser, ";", "2.1"), header.format("library", ":", lesser, ",", "3"),
+        header.format("program", ":", affero, ",", "3"), header.format("program", ";", "General Public License", ";", "2"),
+        "// SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: LGPL-2.1-only", "Licensed under LGPL v2.1.",
+    ]) == [["LGPL-2.1"], ["LGPL-3.0"], ["AGPL-3.0"], ["GPL-2.0"], ["GPL-3.0"], ["LGPL-2.1"], ["LGPL-2.1"]]
