@@ -212,7 +212,8 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, key: str = "doc_id", te
 
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = BlockMaxIndex(weight, owner.astype(np.int32), np.repeat(np.arange(len(each), dtype=np.int32), each), counts.astype(np.float32),
+        terms = np.repeat(np.arange(len(each), dtype=np.int32), each)
+        index = BlockMaxIndex(weight, owner.astype(np.int32), terms, counts.astype(np.float32),
                               len(labels)) if len(labels) else None
         for batch in pieces(batches, TOGETHER):
             own, asked = flat(batch["terms"])
