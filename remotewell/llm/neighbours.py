@@ -79,8 +79,8 @@ def build_graph(ids: np.ndarray, vec: np.ndarray) -> dict:
     return {"vec": raw[first], "ids": ids[order], "ends": np.cumsum(np.bincount(node)), "layers": layers}
 
 
-def _beam(vec: np.ndarray, place: np.ndarray, links: np.ndarray, asked: np.ndarray, start: np.ndarray,
-          width: int) -> np.ndarray:
+def follow_links(vec: np.ndarray, place: np.ndarray, links: np.ndarray, asked: np.ndarray, start: np.ndarray,
+                 width: int) -> np.ndarray:
     """For each query the ``width`` nearest nodes reached over ``links`` from its ``start`` nodes, nearest first."""
     every, count = np.arange(len(asked))[:, None], len(vec)
     seen = np.zeros((len(asked), count + 1), bool)
@@ -111,21 +111,30 @@ def _beam(vec: np.ndarray, place: np.ndarray, links: np.ndarray, asked: np.ndarr
     return nodes
 
 
+def nearest_nodes(graph: dict, asked: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` nearest nodes found for each query, nearest first, from the top layer down to the lowest.
+
+    Unused places hold the number of nodes.
+    """
+    short, layers = graph["vec"].astype(np.float32, copy=False), graph["layers"]
+    near = np.repeat(layers[-1][0][None, :8], len(asked), 0)
+    for level in range(len(layers) - 1, -1, -1):
+        members, links = layers[level]
+        place = np.zeros(len(short), np.int64)
+        place[members] = np.arange(len(members))
+        near = follow_links(short, place, links, asked.astype(np.float32), near,
+                            min(8 if level else width, len(short)))
+    return near
+
+
 def search_graph(graph: dict, ids: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """(query number, id, distance) of the ``k`` nearest found of each query, its own row left out."""
-    vec, ends, layers = graph["vec"], graph["ends"], graph["layers"]
+    vec, ends = graph["vec"], graph["ends"]
     starts = np.concatenate([[0], ends[:-1]])
-    short = vec.astype(np.float32)
     out = []
     for i in range(0, len(asked), 256):
         part = asked[i:i + 256]
-        near = np.repeat(layers[-1][0][None, :8], len(part), 0)
-        for level in range(len(layers) - 1, -1, -1):
-            members, links = layers[level]
-            place = np.zeros(len(vec), np.int64)
-            place[members] = np.arange(len(members))
-            width = max(BEAM, 2 * k) if level == 0 else 8
-            near = _beam(short, place, links, part.astype(np.float32), near, min(width, len(vec)))
+        near = nearest_nodes(graph, part, max(BEAM, 2 * k))
         query, column = np.nonzero(near < len(vec))
         node = near[query, column]
         gap = vec[node].astype(np.float64) - part[query].astype(np.float64)

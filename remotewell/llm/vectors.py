@@ -20,17 +20,22 @@ from pyspark.sql import functions as F
 BLOCK = 4096
 
 
+def is_finite_vector(vec: str, zero: bool = True) -> Column:
+    """Whether a vector is not null or empty and holds only finite numbers; without ``zero``, also one that isn't 0."""
+    top = F.lit(float("inf"))
+    usable = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < top)) & (F.size(vec) > 0)
+    if not zero:
+        usable &= F.exists(vec, lambda x: x != 0)
+    return F.col(vec).isNotNull() & usable
+
+
 def finite_vectors(df: DataFrame, key: str, vector: str, zero: bool = True) -> DataFrame:
     """``vec_id`` and ``vec``: the rows whose vector is not null or empty and holds only finite numbers.
 
     Without ``zero``, vectors of zeros alone are left out as well.
     """
     rows = df.select(F.col(f"`{key}`").cast("long").alias("vec_id"), F.col(f"`{vector}`").alias("vec"))
-    top = F.lit(float("inf"))
-    usable = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < top)) & (F.size("vec") > 0)
-    if not zero:
-        usable &= F.exists("vec", lambda x: x != 0)
-    return rows.where(F.col("vec_id").isNotNull() & F.col("vec").isNotNull() & usable)
+    return rows.where(F.col("vec_id").isNotNull() & is_finite_vector("vec", zero))
 
 
 def _dealt(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
