@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remotewell.llm import (languages, licenses, mixing, neighbours, packing, sharding, simhash, token_files, top_k,
-                            toxicity)
+from remotewell.llm import (languages, licenses, mixing, neighbours, packing, sharding, simhash, source_divergence,
+                            token_files, top_k, toxicity, vector_duplicates)
 from remotewell.session import run_dir
 from remotewell.sources.tables import read_table
 
@@ -90,3 +90,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names or quotes."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The links and the near-duplicate group of every vector among those of its label."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source of a language differs from the others, and the terms that mark it."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
