@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 
 from remotewell.llm.common import key_and_text, stored
 
-#: Most labelled examples used, about (a random choice by key).
-EXAMPLES = 20_000
+#: Most labelled examples used, about (a random choice by key), and the characters they hold together.  The index
+#: over them is built on the driver and read by every task, so its size has this bound.
+EXAMPLES, CHARACTERS = 20_000, 16_000_000
+#: Characters of the longest text used as an example.
+LONGEST = 200_000
 WORD = re.compile(r"[^\W_]+")
 NEIGHBOURS = 16
 BLOCK = 64
@@ -175,8 +178,8 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, key: str = "doc_id", te
                    label: str = "toxic") -> DataFrame:
     """The toxicity of every document, from 0 to 1.
 
-    ``examples`` has texts with a label of 0 or 1 (null: skipped); about
-    ``EXAMPLES`` of them are used.  Returns ``doc_id``, ``score`` and
+    ``examples`` has texts with a label of 0 or 1 (null: skipped); about as many are
+    used as ``EXAMPLES`` and ``CHARACTERS`` allow, none over ``LONGEST``.  Returns ``doc_id``, ``score`` and
     ``evidence``, the keys of the neighbours, nearest first.  A text that shares
     no term with any example, as a null or empty one, gets the toxic share of all
     examples and has no evidence.  Without examples every score is 0.  Repeated
@@ -184,7 +187,10 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, key: str = "doc_id", te
     """
     known = examples.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"),
                             F.col(f"`{label}`").cast("int").alias("label")).where("label is not null")
-    share = min(1.0, EXAMPLES / max(1, known.count()))
+    size = F.coalesce(F.length("text"), F.lit(0))
+    known = known.where(size <= LONGEST)
+    rows, characters = known.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    share = min(1.0, EXAMPLES / max(1, rows), CHARACTERS / max(1, characters))
     known = example_terms(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
     order = pc.sort_indices(known, [("doc_id", "ascending"), ("label", "ascending")]).to_numpy()
     names, labels = known["doc_id"].combine_chunks().take(pa.array(order)), known["label"].to_numpy()[order].astype(float)
