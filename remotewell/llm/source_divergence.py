@@ -29,35 +29,42 @@ TERM = re.compile(rb"[a-z\x80-\xff]+")
 LEAST_DOCUMENTS = 3
 #: Terms in a slice of a vocabulary, about.
 SLICE_TERMS = 1 << 20
-#: Texts counted together.
-TOGETHER = 1024
+#: Terms that a task counts, over all groups, before it passes the counts on.
+HELD_TERMS = 400_000
 WHOLE = 1_000_000_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``n``, ``docs``: occurrences and documents, added up per few texts.
+    """``lang``, ``source``, ``term``, ``n``, ``docs``: occurrences and documents.
 
     Every group also has the term '' with no occurrence, so groups without terms are known.
     """
+    def passed_on(found: dict[tuple, tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (occurrences, documents) in found.items():
+            terms = [b"", *occurrences]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(lang, pa.string()), len(terms)), pa.repeat(pa.scalar(source, pa.string()), len(terms)),
+                 pa.array(terms, pa.binary()).cast(pa.string()), pa.array([0, *occurrences.values()], pa.int64()),
+                 pa.array([0, *(documents[t] for t in occurrences)], pa.int64())],
+                ["lang", "source", "term", "n", "docs"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(i, TOGETHER) for i in range(0, whole.num_rows, TOGETHER)):
-                found: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
-                langs, sources = batch["lang"].to_pylist(), batch["source"].to_pylist()
-                for group, text in zip(zip(langs, sources), batch["text"].cast(pa.binary())):
-                    words = Counter(TERM.findall(text.as_py().lower()))  # lower() of bytes changes A-Z alone
-                    occurrences, documents = found[group]
-                    occurrences.update(words)
-                    documents.update(words.keys())
-                for (lang, source), (occurrences, documents) in found.items():
-                    terms = [b"", *occurrences]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(pa.scalar(lang, pa.string()), len(terms)),
-                         pa.repeat(pa.scalar(source, pa.string()), len(terms)),
-                         pa.array(terms, pa.binary()).cast(pa.string()),
-                         pa.array([0, *occurrences.values()], pa.int64()),
-                         pa.array([0, *(documents[t] for t in occurrences)], pa.int64())],
-                        ["lang", "source", "term", "n", "docs"])
+        found: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+        held = 0
+        for batch in batches:
+            groups = zip(batch["lang"].to_pylist(), batch["source"].to_pylist())
+            for group, text in zip(groups, batch["text"].cast(pa.binary())):
+                words = Counter(TERM.findall(text.as_py().lower()))  # lower() of bytes changes A-Z alone
+                occurrences, documents = found[group]
+                held -= len(occurrences)
+                occurrences.update(words)
+                documents.update(words.keys())
+                held += len(occurrences)
+                if held >= HELD_TERMS:
+                    yield from passed_on(found)
+                    found.clear()
+                    held = 0
+        yield from passed_on(found)
 
     return (docs.mapInArrow(count, "lang string, source string, term string, n long, docs long")
             .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
@@ -142,6 +149,7 @@ def source_divergence(docs: DataFrame, terms: int = 200, text: str = "text", lan
     langs = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("everywhere").alias("n_lang"))
     slices = F.ceil(F.col("v") / F.lit(SLICE_TERMS)).cast("int")
     numbered = (kept.join(langs, "lang").withColumn("slice", F.pmod(F.xxhash64("term"), slices).cast("int"))
+                .repartition("lang", "slice")  # else a whole language is numbered in one task
                 .withColumn("number", F.row_number().over(Window.partitionBy("lang", "slice").orderBy("term")) - 1))
     held = stored(counted.join(numbered.select("lang", "term", "slice", "number", "everywhere"), ["lang", "term"]),
                   "divergence_held")
