@@ -10,16 +10,14 @@ they wrote, under the session's shared work folder, see
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remotewell import streaming
+from remotewell import streaming, updates
 from remotewell.operators.joins import CheckedDimension, check_dimension
 from remotewell.plans import answers, etl, extract, indicators, load, profile, survey
 from remotewell.session import run_dir, work_dir
-from remotewell.sources import store, survey_files, tables
+from remotewell.sources import live, store, tables
 
 
 def _survey(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +28,9 @@ def _facts(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_facts(spark, folder)
 
 
-def _payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_payloads(spark, folder)
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fetches in their parsed form; each is parsed by the first job that needs it."""
+    return updates.all_pages(spark, folder)
 
 
 def _dim(spark: SparkSession, folder: str) -> CheckedDimension:
@@ -51,62 +50,74 @@ def _exported(spark: SparkSession, name: str, df: DataFrame, partition_by: list[
 # Extraction from fetched pages
 
 def extract_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the long table by code; without any usable fetch the previous export stays in place."""
-    payloads = _payloads(spark, folder)
+    """Export the long table by code; without any usable fetch the previous export stays in place.
+
+    The export ``skipped_fetches`` counts the other fetches per code and status.
+    """
+    pages = _pages(spark, folder)
+    _exported(spark, "skipped_fetches", extract.skipped_fetches(pages))
     root = f"{work_dir(spark)}/exports/extract_indicators"
     previous = store.latest_version(spark, root)
-    table = extract.extract_indicators(payloads)
-    if previous and extract.with_usability(payloads).where("usable").isEmpty():
+    table = extract.extract_indicators(pages)
+    if previous and pages.where("usable").isEmpty():
         return spark.read.schema(table.schema).parquet(previous).select(table.columns)
     return _exported(spark, "extract_indicators", table, ["code"])
 
 
 def latest_indicator_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.latest_indicator_extract(_payloads(spark, folder))
+    return extract.latest_indicator_extract(_pages(spark, folder))
 
 
 def upsert_indicator_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the fetched records into the stored observations and commit the merged store as a whole."""
-    return _exported(spark, "upsert_indicator_store",
-                     extract.upsert_indicator_store(_facts(spark, folder), _payloads(spark, folder)))
+    """Merge the fetched records into the stored observations, and commit them as the store of the live tables."""
+    live_folder = live.live_tables(spark, folder, "upsert_indicator_store")
+    live.publish(spark, live_folder, updates.merged_store(spark, live_folder))
+    return _facts(spark, live_folder)
 
 
 def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.indicator_revisions(_facts(spark, folder), _payloads(spark, folder))
+    return extract.indicator_revisions(_facts(spark, folder), _pages(spark, folder))
 
 
 def payload_fetch_status(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.payload_fetch_status(_payloads(spark, folder))
+    return extract.payload_fetch_status(_pages(spark, folder))
 
 
 def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.pages_to_refetch(_payloads(spark, folder))
+    return extract.pages_to_refetch(_pages(spark, folder))
 
 
 def indicator_record_history(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.indicator_record_history(_payloads(spark, folder))
+    return extract.indicator_record_history(_pages(spark, folder))
+
+
+def _feed(spark: SparkSession, folder: str) -> tuple[DataFrame, updates.Answer]:
+    """The pages that the feed lists, and how to ask for them: the table ``feed_pages`` answers in the feed's place."""
+    feed = tables.read_table(spark, folder, tables.FEED_PAGES)
+    return feed.select("code", F.col("page").cast("int").alias("page"), "changed_at"), updates.answers_from_table(feed)
 
 
 def refresh_indicator_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Request the feed pages that are new, failed or changed, and add the answers to the fetches kept so far.
+    """Request the feed pages that are new, failed or changed; the answers join the fetches of the live tables."""
+    found = updates.refresh_pages(spark, live.live_tables(spark, folder, "refresh_indicator_pages"), *_feed(spark, folder))
+    return found.select("fetch_id", "code", F.col("page").cast("bigint").alias("page"), "requested_at", "reason", "status",
+                        "body")
 
-    The table ``feed_pages`` answers the requests.  Answers are kept under the work
-    folder, per input folder, and the next run counts them as stored fetches.
+
+def mirror_indicator_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Request every page of the feed and make the store of the live tables match it.
+
+    The export ``failed_requests`` counts the pages that failed, per code and status.
     """
-    feed = tables.read_table(spark, folder, tables.FEED_PAGES)
-    kept = f"{work_dir(spark)}/fetches/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
-    fetches = _payloads(spark, folder).withColumn("page", F.col("page").cast("bigint"))
-    earlier = store.complete_versions(spark, kept)
-    if earlier:
-        fetches = fetches.unionByName(spark.read.parquet(*earlier).select(fetches.columns))
-    last_id = fetches.agg(F.coalesce(F.max("fetch_id"), F.lit(0))).first()[0]
-    answered = feed.select("code", "page", "status", "body").join(
-        extract.pages_to_request(feed, fetches), ["code", "page"])
-    new = answered.select(
-        (F.monotonically_increasing_id() + F.lit(last_id + 1)).alias("fetch_id"), "code",
-        F.col("page").cast("bigint").alias("page"), F.current_timestamp().alias("requested_at"), "reason",
-        F.col("status").cast("int").alias("status"), "body")
-    return spark.read.schema(new.schema).parquet(store.commit_version(new, kept))
+    stored, failed = updates.mirror_feed(spark, live.live_tables(spark, folder, "mirror_indicator_feed"),
+                                         *_feed(spark, folder))
+    _exported(spark, "failed_requests", failed)
+    return stored
+
+
+def incremental_etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """New feed pages, the merged store, new survey files and the regional overview in one run over the live tables."""
+    return updates.bring_up_to_date(spark, live.live_tables(spark, folder, "incremental_etl_run"), *_feed(spark, folder))
 
 
 # Indicator store reports
@@ -128,7 +139,7 @@ def unmapped_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    facts = tables.read_or_empty(spark, tables.table_path(folder, tables.FACTS), tables.FACTS_SCHEMA)
+    facts = tables.read_or_empty(spark, folder, tables.FACTS, tables.FACTS_SCHEMA)
     return indicators.region_coverage(facts, _dim(spark, folder))
 
 
@@ -247,7 +258,10 @@ def survey_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 # Survey reports
 
 def clean_survey(spark: SparkSession, folder: str) -> DataFrame:
-    return _exported(spark, "clean_survey", survey.clean_survey(_survey(spark, folder)))
+    """Export the cleaned survey, and as ``clean_survey_domains`` the distinct values of the two recoded columns."""
+    cleaned = _exported(spark, "clean_survey", survey.clean_survey(_survey(spark, folder)))
+    _exported(spark, "clean_survey_domains", survey.recoded_domains(cleaned))
+    return cleaned
 
 
 def wellness_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,10 +347,14 @@ def survey_region_match(spark: SparkSession, folder: str) -> DataFrame:
 # Survey joined with the indicator store
 
 def enriched_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the enriched survey, and as ``enriched_survey_size`` its numbers of rows and columns."""
     dim = _dim(spark, folder)
     means = indicators.region_indicator_means(_facts(spark, folder), dim)
-    return _exported(spark, "enriched_survey", survey.enriched_survey(
+    enriched = _exported(spark, "enriched_survey", survey.enriched_survey(
         _survey(spark, folder), means, dim, list(indicators.REPORT_CODES.values())))
+    _exported(spark, "enriched_survey_size", enriched.agg(F.count("*").alias("rows")).withColumn(
+        "columns", F.lit(len(enriched.columns))))
+    return enriched
 
 
 def regional_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,11 +416,40 @@ def survey_with_country_staffing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_survey_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the usable records of all survey files as survey rows, and the others with their reason."""
-    parsed = survey_files.parse_survey_files(tables.read_table(spark, folder, tables.SURVEY_FILES))
-    stored = _exported(spark, "survey_file_records", parsed)
-    _exported(spark, "survey_file_rejects", stored.where("reason is not null"))
-    return _exported(spark, "import_survey_files", stored.where("reason is null").drop("reason"))
+    """Add the usable records of new survey files to the survey of the live tables; returns those of all files.
+
+    The other records are exported as ``survey_file_rejects`` with file, reason and raw fields.
+    """
+    live_folder = live.live_tables(spark, folder, "import_survey_files")
+    live.publish(spark, live_folder, updates.imported_files(spark, live_folder))
+    records = tables.read_table(spark, live_folder, updates.FILE_RECORDS)
+    _exported(spark, "survey_file_rejects", records.where("reason is not null"))
+    return records.where("reason is null").drop("reason", "fields")
+
+
+def csv_survey_etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole survey part on raw CSV exports: import, profile, clean, score, report; returns the enriched survey.
+
+    The records of the survey files take the place of the stored survey.
+    """
+    live_folder = live.live_tables(spark, folder, "csv_survey_etl_run")
+    live.publish(spark, live_folder, updates.imported_files(spark, live_folder, alone=True))
+    records = tables.read_table(spark, live_folder, updates.FILE_RECORDS)
+    _exported(spark, "survey_file_rejects", records.where("reason is not null"))
+    for job in (quality_profile, condition_share, support_by_region, wellbeing_correlation, wellness_summary,
+                wellness_by_region):
+        _exported(spark, job.__name__, job(spark, live_folder))
+    for job in (clean_survey, regional_overview, industry_breakdown):
+        job(spark, live_folder)
+    return enriched_survey(spark, live_folder)
+
+
+def wellness_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return answers.wellness_drivers(_survey(spark, folder))
+
+
+def wellness_staffing_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return answers.wellness_staffing_correlation(survey_with_country_staffing(spark, folder))
 
 
 def load_gate_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,19 +479,21 @@ def _process_database(name: str) -> tuple[str, dict[str, str]]:
 
 def load_tables(spark: SparkSession, folder: str, url: str | None = None,
                 properties: dict[str, str] | None = None) -> DataFrame:
-    """Gate and load the six result tables; without ``url`` the target is an in-process database."""
-    run = run_dir(spark, "load_tables")
-    if url is None:
+    """Gate the six result tables and append them to the tables of a database, which must exist.
+
+    Without ``url`` the target is a new in-process database, with tables made for the results.
+    """
+    run, embedded = run_dir(spark, "load_tables"), url is None
+    if embedded:
         url, properties = _process_database("load_" + run.rsplit("-", 1)[-1])
-    return load.load_tables(spark, _results(spark, folder), url, properties or {}, run,
-                            create_missing=True)
+    return load.load_tables(spark, _results(spark, folder), url, properties or {}, run, create_missing=embedded)
 
 
 def full_etl_run(spark: SparkSession, folder: str, url: str | None = None,
                  properties: dict[str, str] | None = None) -> DataFrame:
     """Extract, clean, profile, report, export and load; returns what was written."""
-    run = run_dir(spark, "full_etl_run")
-    if url is None:
+    run, embedded = run_dir(spark, "full_etl_run"), url is None
+    if embedded:
         url, properties = _process_database("etl_" + run.rsplit("-", 1)[-1])
-    return etl.full_etl_run(spark, _survey(spark, folder), _facts(spark, folder), _payloads(spark, folder),
-                            _dim(spark, folder), run, url, properties or {}, create_missing=True)
+    return etl.full_etl_run(spark, _survey(spark, folder), _facts(spark, folder), _pages(spark, folder),
+                            _dim(spark, folder), run, url, properties or {}, create_missing=embedded)

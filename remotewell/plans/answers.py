@@ -5,10 +5,13 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remotewell.functions import NO_CONDITION, recode_exact, strip_unicode
+from remotewell.functions import (NO_CONDITION, is_finite, recode_exact, rescale, round_even, strip_unicode, utc_date,
+                                  wellness_index)
+from remotewell.operators.aggregates import pearson
+from remotewell.operators.regression import least_squares
 from remotewell.plans.indicators import WORKFORCE_CODES, parsed
 from remotewell.plans.survey import wellness_scores
 
@@ -105,10 +108,40 @@ def survey_with_country_staffing(survey: DataFrame, postings: DataFrame, facts:
                              *[F.last(n, ignorenulls=True).over(by_country).alias(n) for n in WORKFORCE_CODES.values()])
     answers = wellness_scores(survey).select("respondent_id", "submitted_at", "wellness_index")
     s, p, m = answers.alias("s"), posted.alias("p"), staffing.alias("m")
-    at, year = F.col("s.submitted_at"), F.year("s.submitted_at")
+    at, year = F.col("s.submitted_at"), F.year(utc_date("s.submitted_at"))
     return (s.join(p, (F.col("s.respondent_id") == F.col("p.respondent_id")) & (at >= F.col("p.since"))
                    & (F.col("p.until").isNull() | (at < F.col("p.until"))), "left")
             .join(m, (F.col("p.country") == F.col("m.country")) & (year >= F.col("m.year"))
                   & (F.col("m.next_year").isNull() | (year < F.col("m.next_year"))), "left")
             .select("s.respondent_id", "s.submitted_at", "p.country", "s.wellness_index",
                     *[f"m.{n}" for n in WORKFORCE_CODES.values()]))
+
+
+def wellness_drivers(survey: DataFrame) -> DataFrame:
+    """How working conditions go with the wellness index when the others are held equal, by least squares."""
+    index = wellness_index(rescale("balance_rating"), rescale("isolation_rating"), rescale("support_rating"))
+    inputs = ("age", "years_experience", "hours_per_week", "virtual_meetings")
+    return least_squares(survey, index, {name: F.col(name) for name in inputs}, "work_location")
+
+
+def wellness_staffing_correlation(staffed: DataFrame) -> DataFrame:
+    """Whether respondents feel better in countries with more staff: correlation over countries, per profession.
+
+    ``staffed`` is the result of ``survey_with_country_staffing``.  A country counts
+    once per profession, with its mean index and mean staffing, if it has both.
+    """
+    names = ("psychiatrists", "nurses", "psychologists")
+    countries = (staffed.where("country is not null").groupBy("country")
+                 .agg(F.avg("wellness_index").alias("index"), *[F.avg(n).alias(n) for n in names]))
+    each = F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).alias("staff")) for n in names])
+    pairs = countries.select("index", F.inline(each)).where(is_finite("index") & is_finite("staff"))
+
+    def varies(c: str) -> Column:
+        """Means of equal values may differ in their last digits."""
+        return F.max(c) - F.min(c) > F.lit(1e-12) * F.max(F.abs(c))
+
+    found = pairs.groupBy("measure").agg(F.count("*").alias("countries"), F.when(
+        varies("index") & varies("staff"), round_even(pearson(F.col("index"), F.col("staff")), 2)).alias("correlation"))
+    every = staffed.sparkSession.createDataFrame([(n,) for n in names], "measure string")
+    return every.join(found, "measure", "left").select(
+        "measure", F.coalesce("countries", F.lit(0)).cast("bigint").alias("countries"), "correlation")

@@ -87,8 +87,7 @@ def full_etl_run(spark: SparkSession, survey_df: DataFrame, facts: DataFrame, pa
     log = _Log()
 
     # 1. Extract
-    usable = extract.with_usability(payloads.select("status", "body")).where("usable").limit(1).count()
-    if usable:
+    if not extract.parse_pages(payloads).where("usable").isEmpty():
         log.write("extract", "indicators", extract.extract_indicators(payloads),
                   f"{out}/indicators", partition_by=["code"], fmt="parquet")
     else:

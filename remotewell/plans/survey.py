@@ -81,8 +81,12 @@ def survey_sample(survey: DataFrame, n: int = 20) -> DataFrame:
 
 
 def survey_domains(survey: DataFrame) -> DataFrame:
-    """Distinct recoded values of the two answer columns, null included."""
-    recoded = recode_answers(survey)
+    """Distinct values of the two recoded answer columns, null included."""
+    return recoded_domains(recode_answers(survey))
+
+
+def recoded_domains(recoded: DataFrame) -> DataFrame:
+    """The same for a survey that is recoded already."""
     pairs = F.array(
         F.struct(F.lit("mental_condition").alias("column"), F.col("mental_condition").alias("value")),
         F.struct(F.lit("physical_activity").alias("column"), F.col("physical_activity").alias("value")),

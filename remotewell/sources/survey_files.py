@@ -39,7 +39,9 @@ def records(content: str) -> Iterator[list[str]]:
 
 
 def parse_survey_files(files: DataFrame) -> DataFrame:
-    """One row per record of every file: ``file_id``, ``reason`` and the typed survey columns.
+    """One row per record of every file: ``file_id``, ``reason``, ``fields`` and the typed survey columns.
+
+    ``fields`` has the raw text of a record that can't be used, and is null otherwise.
 
     ``files`` has ``file_id``, ``received_at`` and ``content``.  A record can't be
     used if its number of fields is not the header's, it has no respondent, its
@@ -48,7 +50,7 @@ def parse_survey_files(files: DataFrame) -> DataFrame:
     asked = [f for f in SURVEY_SCHEMA.fields if f.name not in OF_FILE]
     names = [f.name for f in asked]
     raw = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
-                        T.StructField("whole", T.BooleanType()), *[T.StructField(n, T.StringType()) for n in names]])
+                        T.StructField("whole", T.BooleanType()), T.StructField("fields", T.ArrayType(T.StringType())), *[T.StructField(n, T.StringType()) for n in names]])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,7 +65,9 @@ def parse_survey_files(files: DataFrame) -> DataFrame:
                                for p in place]
                     of_file = [batch[n].take(pa.array([i] * len(held), pa.int64())) for n in ("file_id", "received_at")]
                     whole = pa.array([len(r) == len(header) for r in held], pa.bool_())
-                    return pa.RecordBatch.from_arrays([*of_file, whole, *columns], ["file_id", "received_at", "whole", *names])
+                    fields = pa.array(held, pa.list_(pa.string()))
+                    return pa.RecordBatch.from_arrays([*of_file, whole, fields, *columns],
+                                                      ["file_id", "received_at", "whole", "fields", *names])
 
                 held = []
                 for row in rows:
@@ -85,5 +89,5 @@ def parse_survey_files(files: DataFrame) -> DataFrame:
         elif kind in NUMBERS:
             typed[field.name] = F.when(column.rlike(NUMBERS[kind]), column.try_cast(kind))
             reason = reason.when((column != "") & typed[field.name].isNull(), field.name)
-    return text.select("file_id", reason.alias("reason"),
+    return text.select("file_id", reason.alias("reason"), F.when(reason.isNotNull(), F.col("fields")).alias("fields"),
                        *[typed.get(n, F.col(n)).alias(n) for n in SURVEY_SCHEMA.fieldNames()])

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from remotewell.sources import live
+
 SURVEY = "survey_responses"
 FACTS = "indicator_facts"
 PAYLOADS = "indicator_payloads"
@@ -77,15 +79,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Where a table's files are: one path in a folder of stored tables, any number in live tables."""
+    listed = live.listed(spark, folder)
+    return listed.get(name) or [table_path(listed.get(live.BASE, [folder])[0], name)]
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one stored table by name from ``folder``.
+    """Read one table by name from ``folder``, which holds stored or live tables.
 
     With a declared ``schema`` no file footer is read to infer one, which
     saves a Spark job per read; the stored tables follow their declared
     schemas, and a column missing from a file reads as null.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(*table_paths(spark, folder, name))
 
 
 def read_survey(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,10 +112,10 @@ def read_country_regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, COUNTRY_REGIONS, COUNTRY_REGIONS_SCHEMA)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet dataset; a path that does not exist gives an empty table."""
+def read_or_empty(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """Read one table by name; one that does not exist is empty."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read_table(spark, folder, name, schema)
     except Exception as err:  # AnalysisException for a missing path
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)

@@ -8,23 +8,15 @@ checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from remotewell.functions import RATING_MAX, round_even
+from remotewell.functions import RATING_MAX, round_even, utc_date
 from remotewell.plans.extract import EXTRACT_INDICATORS_SQL, OBSERVATION_COLUMNS, flatten_usable
 from remotewell.sources import store
 from remotewell.sources.tables import PAYLOADS_SCHEMA, SURVEY_SCHEMA
 
-MICROS_PER_DAY = 86_400_000_000
-
-
-def utc_date(ts: Column | str) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
-
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """The path to stream from: a folder as is, a single file through a glob matching only it.

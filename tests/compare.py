@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("survey_responses", "indicator_facts", "indicator_payloads", "country_regions", "indicator_codes")
+TABLES = ("survey_responses", "indicator_facts", "indicator_payloads", "country_regions", "indicator_codes", "feed_pages")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -80,11 +80,38 @@ def test_failed_load_changes_no_target(spark):
     with pytest.raises(Exception):
         jdbc.append_all(spark, {"ta": good, "tb": bad}, url, DERBY)
     assert spark.read.jdbc(url, "ta", properties=DERBY).count() == 0
+    assert _derby_tables(spark, url) == {"TA", "TB", jdbc.JOURNAL.upper()}
     jdbc.append_all(spark, {"ta": good}, url, DERBY)
     jdbc.append_all(spark, {"ta": good}, url, DERBY)
     assert spark.read.jdbc(url, "ta", properties=DERBY).count() == 2
 
 
+def _derby_tables(spark, url: str) -> set[str]:
+    return {r[0] for r in spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t",
+                                          properties=DERBY).collect()}
+
+
+def test_a_load_removes_what_a_crashed_one_left(spark, monkeypatch):
+    url = _derby_url()
+    good = spark.createDataFrame([("x", 1.0)], "s string, d double")
+    jdbc.create_like(spark, {"ta": good}, url, DERBY)
+    with monkeypatch.context() as crashed:
+        crashed.setattr(jdbc, "_drop_staging", lambda *args: None)
+        jdbc.append_all(spark, {"ta": good}, url, DERBY)
+    assert len(_derby_tables(spark, url)) == 3
+    jdbc.append_all(spark, {"ta": good}, url, DERBY)
+    assert len(_derby_tables(spark, url)) == 3  # it may still be in use
+    monkeypatch.setattr(jdbc, "ABANDONED", -1)
+    jdbc.append_all(spark, {"ta": good}, url, DERBY)
+    assert _derby_tables(spark, url) == {"TA", jdbc.JOURNAL.upper()}
+    assert spark.read.jdbc(url, jdbc.JOURNAL, properties=DERBY).count() == 0
+
+
+def test_a_missing_target_is_an_error(spark):
+    with pytest.raises(LookupError, match="nowhere"):
+        jdbc.append_all(spark, {"nowhere": spark.range(1)}, _derby_url(), DERBY)
+
+
 def _split_source(spark, data_root, name, folder, parts):
     src = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
     first, second = src.randomSplit([0.5, 0.5], seed=7)

@@ -17,7 +17,7 @@ from remotewell import jobs
 
 # Jobs that write output or run streams when called; their plans are covered elsewhere.
 WRITING = {"survey_stream_ingest", "survey_stream_regional_wellness", "indicator_payload_stream_extract",
-           "load_tables", "full_etl_run"}
+           "load_tables", "full_etl_run", "mirror_indicator_feed", "incremental_etl_run", "csv_survey_etl_run"}
 
 REPORTS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                  if not name.startswith("_") and fn.__module__ == jobs.__name__ and name not in WRITING)
