@@ -36,13 +36,13 @@ UNKNOWN = "und"
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Each code point's lower-case letter, 0 for what isn't a letter."""
-    return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x32000)], np.uint32)
+    return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x110000)], np.uint32)
 
 
 def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letters of all texts (0 between words), the first letter of each word, and each text's number of words."""
     points = np.frombuffer("\n".join(["", *(t or "" for t in texts), ""]).encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = _letters()[np.minimum(points, 0x31FFF)]
+    letters = _letters()[points]
     known = letters > 0
     first = np.flatnonzero(known[1:] & ~known[:-1]) + 1
     ends = np.cumsum([len(t or "") + 1 for t in texts])
