@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 64
+#: Words in a block: as many as a power of two allows with ``FINE`` blocks in the smallest target, within these limits.
+LEAST_WORDS, MOST_WORDS = 1, 64
+FINE = 16
 SHARDS = 8
 #: Parts of a shard whose documents are put in order by separate tasks.
 PARTS = 32
@@ -67,6 +69,19 @@ def apportion(shares: np.ndarray, seats: int) -> np.ndarray:
     return quota
 
 
+def block_words(targets: np.ndarray) -> int:
+    """The length of a block, so that no target above 0 is missed by more than a small share."""
+    least = targets[targets > 0].min(initial=FINE * MOST_WORDS) / FINE
+    return int(np.clip(2 ** np.floor(np.log2(max(1.0, least))), LEAST_WORDS, MOST_WORDS))
+
+
+def within(quota: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Quotas cut to ``most`` each; what is cut goes to the others with room, from the first on."""
+    kept = np.minimum(quota, most)
+    room = most - kept
+    return kept + np.clip(quota.sum() - kept.sum() - (np.cumsum(room) - room), 0, room)
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, limit: float = 2.0, seed: int = 0,
                 key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
@@ -99,11 +114,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, l
     length = streams["words"].to_numpy(np.int64)
     sizes = np.bincount(own, length, len(names)).astype(np.int64)
     target = targets(sizes, np.resize(np.asarray(weights, float), len(names)), share * sizes.sum(), limit)
-    quota = apportion(target, round(target.sum() / BLOCK_WORDS)) * BLOCK_WORDS
+    block = block_words(target)
+    quota = apportion(target, round(target.sum() / block)) * block
     streams["mix_quota"] = 0
     for i in range(len(names)):
         mine = np.flatnonzero(own == i)
-        streams.loc[mine, "mix_quota"] = apportion(length[mine], int(quota[i]) // BLOCK_WORDS) * BLOCK_WORDS
+        streams.loc[mine, "mix_quota"] = within(apportion(length[mine], int(quota[i]) // block) * block,
+                                                np.floor(length[mine] * limit).astype(np.int64))
     streams["source_size"], streams["target"] = sizes[own], target[own]
     plan = parts.drop(columns="words").merge(streams.rename(columns={"words": "mix_length"}),
                                              on=["mix_source", "mix_shard"])
@@ -111,9 +128,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, l
         plan[["mix_source", "mix_shard", "mix_part", "mix_before", "mix_length", "mix_quota", "source_size", "target"]],
         "mix_source string, mix_shard int, mix_part int, mix_before long, mix_length long, mix_quota long, "
         "source_size long, target double")
-    within = (Window.partitionBy("mix_source", "mix_shard", "mix_part").orderBy("mix_order", "doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    placed = rows.withColumn("mix_own", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
+    earlier = (Window.partitionBy("mix_source", "mix_shard", "mix_part").orderBy("mix_order", "doc_id", "size")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    placed = rows.withColumn("mix_own", F.coalesce(F.sum("size").over(earlier), F.lit(0))).join(
         plan, ["mix_source", "mix_shard", "mix_part"])
     start = F.col("mix_before") + F.col("mix_own")
 
