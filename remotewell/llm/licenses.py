@@ -112,9 +112,16 @@ SIGNS = (r"(?i)licen[cs]e|permission|redistribut|copyright[^a-z0-9]+holder|publi
          r"|(released|distributed|available)[^a-z0-9]+under")
 
 
-#: Where a sentence ends: at white space after punctuation (but not within "v. 2.0", nor after a comment mark) or at
-#: an empty line, comment marks aside.
-SENTENCE_END = r"(?<=[^\s;][.!?;:])(?<!\b[vV]\.)\s+|\n[\s#*/;]*\n"
+#: Where a sentence ends: at white space after punctuation (but not within "v. 2.0", nor after "Inc." and the like or
+#: a comment mark) or at an empty line, comment marks aside.
+SENTENCE_END = r"(?<=[^\s;][.!?;:])(?<!\b(?:[vV]|[Ii]nc|[Ll]td|[Cc]orp|[Cc]o|[Nn]o)\.)\s+|\n[\s#*/;]*\n"
+#: A licence expression behind its tag, and what separates the licences in it; an exception follows WITH.
+EXPRESSION = r"SPDX-License-Identifier:[ \t]*([^\n*]*[ \t](?:OR|AND|WITH)[ \t][^\n*]*)"
+SEPARATOR = r"[ \t]+(?:OR|AND)[ \t]+|[()]+|[ \t]+WITH[ \t]+[^ \t()]+"
+#: What a sentence is called that isn't known.
+OTHER = "?"
+#: Licences whose sentences are all in a longer one: no other sentence may lie between them.
+WITHOUT_GAPS = ("BSD-2-Clause",)
 #: A line that names the holder of a copyright, which has no full stop before the licence begins.
 HOLDER = r"(?im)^[ \t#*/;]*copyright\b[^\n]*\b\d{4}\b[^\n]*$"
 
@@ -131,22 +138,28 @@ def known_sentences() -> dict[str, str]:
             table[LEAD + normalised(name)] = f"named-{license_id}"
             table[normalised(f"SPDX-License-Identifier: {name}")] = f"named-{license_id}"
         table[normalised(f"SPDX-License-Identifier: {license_id}")] = f"named-{license_id}"
+    for title in ("MIT License", "The MIT License", "The MIT License (MIT)"):
+        table[normalised(title)] = "named-MIT"
     return table
 
 
 def identifiers(sentences: Column) -> Column:
-    """The identifiers of the known ones among an array of sentences, in order."""
+    """The identifiers of an array of sentences, in order, ``OTHER`` for unknown ones; empty sentences are left out."""
     known = F.create_map(*(F.lit(x) for pair in known_sentences().items() for x in pair))
 
     def normal(sentence: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " "))
-        plain = F.regexp_replace(plain, r"^(\d+ )+", "")  # the number of a list item
+        plain = F.regexp_replace(plain, r"^(\d+( |$))+", "")  # the number of a list item
         plain = F.regexp_replace(plain, NOTICE, LEAD)
-        plain = F.regexp_replace(plain, r"^.{0,80}is free software you can", "you can")
+        plain = F.regexp_replace(plain, r" see (the )?[a-z ]*\b(file|details|information)\b[a-z ]*$", "")
+        plain = F.regexp_replace(plain, r"^.*is free software you can", "you can")
         return F.regexp_replace(plain, r"^neither the name of .+ nor the names of",
                                 "neither the name of the copyright holder nor the names of")
 
-    return F.array_compact(F.transform(sentences, lambda x: F.element_at(known, normal(x))))
+    def identified(plain: Column) -> Column:
+        return F.when(plain != "", F.coalesce(F.element_at(known, plain), F.lit(OTHER)))
+
+    return F.array_compact(F.transform(F.transform(sentences, normal), identified))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -160,17 +173,26 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     rows = key_and_text(docs, key, text)
     body = F.when(F.col("text").rlike(SIGNS), F.col("text"))
     unsigned = F.regexp_replace(body, HOLDER, "\n")
+    tagged = F.flatten(F.transform(F.regexp_extract_all(body, F.lit(EXPRESSION), F.lit(1)), lambda x: F.transform(
+        F.split(x, SEPARATOR), lambda y: F.concat(F.lit("SPDX-License-Identifier: "), y))))
     none = F.array().cast("array<string>")
     found = rows.select("doc_id", *(
         F.coalesce(identifiers(part), none).alias(name)
-        for name, part in (("by_line", F.split(body, "\n")),
+        for name, part in (("by_line", F.concat(F.split(body, "\n"), tagged)),
                            ("by_sentence", F.split(unsigned, SENTENCE_END)))))
 
-    def matches(column: str, rule: list[str]) -> Column:
-        run = F.concat(F.lit(","), F.array_join(column, ","), F.lit(","))
+    # Runs of unknown sentences count as one.
+    found = found.withColumns({f"{c}_run": F.regexp_replace(F.concat(F.lit(","), F.array_join(c, ","), F.lit(",")),
+                                                            r"(,\?)+,", ",?,") for c in ("by_line", "by_sentence")})
+    found = found.withColumns({**{c: F.array_remove(c, OTHER) for c in ("by_line", "by_sentence")},
+                               **{f"{c}_known": F.replace(f"{c}_run", F.lit(",?,"), F.lit(","))
+                                  for c in ("by_line", "by_sentence")}})
+
+    def matches(column: str, license_id: str, rule: list[str]) -> Column:
+        run = F.col(f"{column}_run" if license_id in WITHOUT_GAPS else f"{column}_known")
         return run.contains(f",{','.join(rule)},")
 
-    rules = F.array(*(F.when(matches("by_line", ids) | matches("by_sentence", ids), license_id)
+    rules = F.array(*(F.when(matches("by_line", license_id, ids) | matches("by_sentence", license_id, ids), license_id)
                       for license_id, ids in RULES))
     longer = F.size("by_sentence") > F.size("by_line")
     return found.select("doc_id", F.sort_array(F.array_distinct(F.array_compact(rules))).alias("licenses"),

@@ -296,3 +296,35 @@ def test_licenses_of_the_gnu_family(spark):
         header.format("program", ":", affero, ",", "3"), header.format("program", ";", "General Public License", ";", "2"),
         "// SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: LGPL-2.1-only", "Licensed under LGPL v2.1.",
     ]) == [["LGPL-2.1"], ["LGPL-3.0"], ["AGPL-3.0"], ["GPL-2.0"], ["GPL-3.0"], ["LGPL-2.1"], ["LGPL-2.1"]]
+
+
+def test_licenses_behind_abbreviations_expressions_and_titles(spark):
+    terms = licenses.SENTENCES
+    names = terms["bsd-names"].replace("the copyright holder", "Google Inc.")
+    clauses = [terms["bsd-grant"] + ":", "1. " + terms["bsd-source"], "2. " + terms["bsd-binary"]]
+    other = "All advertising materials must name the makers"
+    long_name = "The program " + "with a very long name " * 9
+    gnu = terms["gpl-3"]
+    assert found_licenses(spark, [
+        "\n".join([". ".join([*clauses, "3. " + names, terms["bsd-as-is"]]) + "."]),
+        ". ".join([*clauses, terms["bsd-as-is"]]) + ".", ". ".join([*clauses, "3. " + other, terms["bsd-as-is"]]) + ".",
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)", "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */",
+        "This project is licensed under the MIT license - see the LICENSE file for details.", "The MIT License (MIT)",
+        f"{long_name} is free software: {gnu}."]) == [
+            ["BSD-3-Clause"], ["BSD-2-Clause"], [], ["Apache-2.0", "MIT"], ["GPL-2.0"], ["MIT"], ["MIT"], ["GPL-3.0"]]
+
+
+def test_rare_characters_that_are_no_letters(spark):
+    """A flag and a private-use character give no language; a rare ideograph is a letter."""
+    known = spark.createDataFrame([(i, "kato mika toka " * 9, "xx") for i in range(5)], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "\U0001f1e9\U0001f1ea"), (2, "\U00100000"), (3, "\U00031350")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in languages.identify_languages(asked, known).collect()}
+    assert found == {1: "und", 2: "und", 3: "xx"}
+
+
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(f"{source}{i}", "w " * words, source) for source, count, words in (
+        ("a", 1, 3), ("b", 4, 5), ("c", 1, 100), ("d", 40, 500)) for i in range(count)]
+    df = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    for r in mixing.mix_sources(df, (3, 1, 2)).groupBy("source").agg({"taken": "sum", "target": "max"}).collect():
+        assert abs(r["sum(taken)"] - r["max(target)"]) <= max(1, 0.05 * r["max(target)"]), r
