@@ -25,7 +25,7 @@ def _survey(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_facts(spark, folder)
+    return updates.current_facts(spark, folder)
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def upsert_indicator_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the fetched records into the stored observations, and commit them as the store of the live tables."""
     live_folder = live.live_tables(spark, folder, "upsert_indicator_store")
     live.publish(spark, live_folder, updates.merged_store(spark, live_folder))
-    return _facts(spark, live_folder)
+    return tables.read_facts(spark, live_folder)
 
 
 def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +123,8 @@ def incremental_etl_run(spark: SparkSession, folder: str) -> DataFrame:
 # Indicator store reports
 
 def typed_indicator_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _exported(spark, "typed_indicator_facts", indicators.typed_facts(_facts(spark, folder)))
+    """Store the parsed form of the indicator store; reports on the same live tables then read it instead of the text."""
+    return indicators.typed_facts(updates.store_typed_facts(spark, live.live_tables(spark, folder, "typed_indicator_facts")))
 
 
 def facts_with_region(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ from remotewell.sources import store
 MANIFEST = "_manifest"
 #: The manifest's entry for the folder below.
 BASE = ""
+#: Manifests read so far, by their path; a complete one never changes.
+_read: dict[str, dict[str, list[str]]] = {}
 
 
 def short_key(path: str) -> str:
@@ -32,7 +34,10 @@ def listed(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     version = store.latest_version(spark, f"{folder.rstrip('/')}/{MANIFEST}")
     if version is None:
         return {}
-    return {r["name"]: r["paths"] for r in spark.read.schema("name string, paths array<string>").parquet(version).collect()}
+    if version not in _read:
+        rows = spark.read.schema("name string, paths array<string>").parquet(version).collect()
+        _read[version] = {r["name"]: r["paths"] for r in rows}
+    return dict(_read[version])
 
 
 def publish(spark: SparkSession, folder: str, changed: Mapping[str, list[str]]) -> None:

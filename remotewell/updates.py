@@ -35,6 +35,8 @@ PAGES_SCHEMA = T.StructType([
 
 # Entries of the live tables besides the tables themselves.
 OPEN_RUN, UNMERGED, FILE_RECORDS = "answers of the open run", "store without fetches", "survey_file_records"
+#: The store with its text parsed, see ``indicators.typed_store``; it goes when the store changes.
+TYPED = "typed_store"
 
 
 def parsed_pages(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -159,7 +161,7 @@ def mirror_feed(spark: SparkSession, tables_folder: str, feed: DataFrame, answer
     facts = tables.read_facts(spark, tables_folder)
     version = store.commit_version(extract.mirrored_store(facts, parsed_pages(spark, before), feed, parsed),
                                    f"{tables_folder}/{tables.FACTS}")
-    live.publish(spark, tables_folder, {tables.FACTS: [version], OPEN_RUN: [], UNMERGED: []})
+    live.publish(spark, tables_folder, {tables.FACTS: [version], TYPED: [], OPEN_RUN: [], UNMERGED: []})
     return spark.read.schema(tables.FACTS_SCHEMA).parquet(version), extract.skipped_fetches(parsed)
 
 
@@ -173,7 +175,21 @@ def merged_store(spark: SparkSession, tables_folder: str) -> dict[str, list[str]
     facts = spark.read.schema(tables.FACTS_SCHEMA).parquet(*unmerged)
     version = store.commit_version(extract.upsert_indicator_store(facts, all_pages(spark, tables_folder)),
                                    f"{tables_folder}/{tables.FACTS}")
-    return {tables.FACTS: [version], UNMERGED: unmerged}
+    return {tables.FACTS: [version], TYPED: [], UNMERGED: unmerged}
+
+
+def current_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicator store; with its parsed columns, if the live tables have them."""
+    typed = live.listed(spark, folder).get(TYPED)
+    return spark.read.parquet(*typed) if typed else tables.read_facts(spark, folder)
+
+
+def store_typed_facts(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """Parse the store's text once for all reports that read these live tables."""
+    facts = tables.read_facts(spark, tables_folder)
+    version = store.commit_version(indicators.typed_store(facts), f"{tables_folder}/{TYPED}")
+    live.publish(spark, tables_folder, {TYPED: [version]})
+    return current_facts(spark, tables_folder)
 
 
 def imported_files(spark: SparkSession, tables_folder: str, alone: bool = False) -> dict[str, list[str]]:

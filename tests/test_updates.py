@@ -148,3 +148,13 @@ def test_only_new_fetches_are_parsed(spark, folder, monkeypatch):
     jobs.refresh_indicator_pages(spark, current)
     jobs.payload_fetch_status(spark, current)
     assert len(parsed) == 2 and len(parsed[1]) == 3
+
+
+def test_reports_read_the_parsed_store_until_it_changes(spark, folder):
+    current = live.live_tables(spark, folder, "test_typed")
+    jobs.typed_indicator_facts(spark, current)
+    assert "value_num" in updates.current_facts(spark, current).columns
+    assert _overview(jobs.regional_overview(spark, current)) == {"Europe": (1.0, 15.0)}
+    jobs.refresh_indicator_pages(spark, current)
+    jobs.upsert_indicator_store(spark, current)
+    assert _overview(jobs.regional_overview(spark, current)) == {"Europe": (1.0, 30.0)}
