@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from remotewell.llm.common import key_and_text
 
-#: Most texts per language that the model is fitted on, about (a random choice by key).
-TEXTS_PER_LANGUAGE = 200
+#: Most texts per language that the model is fitted on, about (a random choice by key), and most characters of them.
+TEXTS_PER_LANGUAGE, CHARACTERS_PER_LANGUAGE = 200, 4_000_000
 PASSES = 4
 FEATURES = 1 << 17
 PIECE = 64
-#: Characters handled at a time.
-CHUNK = 1_000_000
+#: Characters handled at a time, multiplied by the square of the number of languages, as the memory they take is.
+CHUNK = 4_000_000
 UNKNOWN = "und"
 
 
@@ -158,9 +158,10 @@ def fit(texts: list[str], labels: np.ndarray, kinds: int) -> tuple[np.ndarray, n
 
 
 def sample_texts(docs: DataFrame, lang: str, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """About ``per_language`` rows of each language, chosen by ``doc_id``."""
+    """About ``per_language`` rows of each language, fewer where texts are long, chosen by ``doc_id``."""
     known = docs.where(F.col(lang).isNotNull())
-    counts = {row[0]: row[1] for row in known.groupBy(lang).count().collect()}
+    counts = {row[0]: max(row[1], row[2] * per_language / CHARACTERS_PER_LANGUAGE) for row in known.groupBy(lang).agg(
+        F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).collect()}
     if not counts:
         return known
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
@@ -187,6 +188,7 @@ def identify_languages(docs: DataFrame, examples: DataFrame, key: str = "doc_id"
     weights, move = fit(sample["text"].to_list(), labels, len(names))
     rows = key_and_text(docs, key, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
+    chunk = max(1, CHUNK // max(1, len(names)) ** 2)
 
     def shares(texts: list[str | None]) -> np.ndarray:
         letters, first, counts = words(texts)
@@ -202,7 +204,7 @@ def identify_languages(docs: DataFrame, examples: DataFrame, key: str = "doc_id"
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
-            sizes = np.cumsum([0, *(len(t or "") for t in texts)]) // CHUNK
+            sizes = np.cumsum([0, *(len(t or "") for t in texts)]) // chunk
             cuts = [0, *(np.flatnonzero(np.diff(sizes[:-1])) + 1).tolist(), len(texts)]
             each = [shares(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
             each = np.concatenate(each) if each else np.zeros((0, len(names)))
