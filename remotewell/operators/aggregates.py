@@ -110,9 +110,11 @@ def exact_quantiles(values: DataFrame, probs: tuple[float, ...] = QUARTILES,
     2. A quantile sketch gives each column ``buckets - 1`` boundaries; a value's
        bucket is the number of boundaries below it, so buckets are contiguous
        value ranges holding about 1/buckets of the rows each.
-    3. A running count inside each (column, bucket), plus the rows of the
-       column's earlier buckets, gives every distinct value its rank span.
-    4. Only the values whose span holds a target rank are kept.
+    3. The rows per bucket tell which buckets hold the target ranks.  The values
+       of all others are left out before anything is sorted.
+    4. A running count inside each bucket left, plus the rows of the column's
+       earlier buckets, gives every distinct value its rank span.  The values whose
+       span holds a target rank are kept.
 
     The per-column boundaries and per-bucket totals have at most
     ``buckets`` rows per column and are broadcast; everything else stays
@@ -124,16 +126,11 @@ def exact_quantiles(values: DataFrame, probs: tuple[float, ...] = QUARTILES,
     counts = values.groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
     bucketed = counts.join(F.broadcast(bounds), "column").select(
         "column", "x", "n", F.size(F.filter("bounds", lambda b: b < F.col("x"))).alias("bucket"))
-    within = Window.partitionBy("column", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bucketed.withColumn("cum", F.sum("n").over(within))
     per_bucket = bucketed.groupBy("column", "bucket").agg(F.sum("n").alias("t"))
     earlier = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(
         "column", "bucket", F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("before"),
-        F.sum("t").over(Window.partitionBy("column")).alias("total"))
-    spans = (ranked.join(F.broadcast(per_bucket), ["column", "bucket"])
-             .select("column", "x", "total", (F.col("before") + F.col("cum") - F.col("n")).alias("start"),
-                     (F.col("before") + F.col("cum")).alias("end")))
+        "t", F.sum("t").over(Window.partitionBy("column")).alias("total"))
     targets = (per_bucket.select("column", "total").distinct()
                .select("column", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"), "total")
                .select("column", "p", (F.col("p") * (F.col("total") - 1)).alias("pos"))
@@ -142,6 +139,13 @@ def exact_quantiles(values: DataFrame, probs: tuple[float, ...] = QUARTILES,
     def holds(k: str) -> Column:
         return (F.col(k) >= F.col("start")) & (F.col(k) < F.col("end"))
 
+    sought = (per_bucket.withColumns({"start": F.col("before"), "end": F.col("before") + F.col("t")})
+              .join(F.broadcast(targets), "column").where(holds("k_lo") | holds("k_hi"))
+              .select("column", "bucket", "before").distinct())
+    within = Window.partitionBy("column", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (bucketed.join(F.broadcast(sought), ["column", "bucket"])
+             .withColumn("end", F.col("before") + F.sum("n").over(within))
+             .select("column", "x", (F.col("end") - F.col("n")).alias("start"), "end"))
     hit = spans.join(F.broadcast(targets), "column").where(holds("k_lo") | holds("k_hi"))
     picked = hit.groupBy("column", "p", "pos", "k_lo").agg(
         F.max(F.when(holds("k_lo"), F.col("x"))).alias("lo"),
