@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from remotewell import streaming, updates
 from remotewell.operators.joins import CheckedDimension, check_dimension
-from remotewell.plans import answers, etl, extract, indicators, load, profile, survey
+from remotewell.plans import answers, backfill, etl, extract, indicators, load, profile, survey
 from remotewell.session import run_dir, work_dir
 from remotewell.sources import live, store, tables
 
@@ -364,6 +364,11 @@ def regional_overview(spark: SparkSession, folder: str) -> DataFrame:
     return _exported(spark, "regional_overview", survey.regional_overview(_survey(spark, folder), staffing, dim))
 
 
+def backfill_regional_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.backfill_regional_overview(_survey(spark, folder), _facts(spark, folder), _pages(spark, folder),
+                                               _dim(spark, folder))
+
+
 # Jobs that write: streams, the load and the full run.  Output goes to a fresh
 # folder under the session's shared work folder.
 
