@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remotewell.llm.common import key_and_text
+from remotewell.llm.common import key_and_text, pieces
 
 #: Most texts per language that the model is fitted on, about (a random choice by key), and most characters of them.
 TEXTS_PER_LANGUAGE, CHARACTERS_PER_LANGUAGE = 200, 4_000_000
@@ -202,7 +202,7 @@ def identify_languages(docs: DataFrame, examples: DataFrame, key: str = "doc_id"
         return out
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 1024):
             texts = batch["text"].to_pylist()
             sizes = np.cumsum([0, *(len(t or "") for t in texts)]) // chunk
             cuts = [0, *(np.flatnonzero(np.diff(sizes[:-1])) + 1).tolist(), len(texts)]

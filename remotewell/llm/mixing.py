@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from remotewell.llm.common import pieces
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block: as many as a power of two allows with ``FINE`` blocks in the smallest target, within these limits.
@@ -153,7 +155,7 @@ def mixed_documents(mixed: DataFrame, text: str = "text") -> DataFrame:
     which nothing is taken are left out.
     """
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 1024):
             rows, texts = [], []
             place = batch.schema.get_field_index(text)
             for i, (content, size, taken) in enumerate(zip(*(batch[c].to_pylist() for c in (text, "size", "taken")))):

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remotewell.llm.common import key_and_text, stored
+from remotewell.llm.common import key_and_text, pieces, stored
 
 #: Most labelled examples used, about (a random choice by key), and the characters they hold together.  The index
 #: over them is built on the driver and read by every task, so its size has this bound.
@@ -45,11 +45,6 @@ SLACK = 1e-5
 PRIOR, NEAR = 1.0, 4.0
 
 
-def pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of at most ``rows`` rows, to hold few texts' terms at a time."""
-    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
-
-
 def example_terms(examples: DataFrame) -> pa.Table:
     """``doc_id``, ``label``, ``terms``, ``counts`` and ``places`` of every example.
 
