@@ -17,8 +17,15 @@ def key_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of at most ``rows`` rows, to hold few texts at a time."""
-    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
+    """The batches in pieces of at most ``rows`` rows, to hold few texts at a time.
+
+    Arrow keeps the memory of earlier batches for later ones; workers live on, so it is given back.
+    """
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

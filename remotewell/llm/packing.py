@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from remotewell.llm.common import key_and_text
+from remotewell.llm.common import key_and_text, pieces
 from remotewell.llm.tokens import encoder
 
 WINDOW = 2048
@@ -134,16 +134,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
             held.clear()
             return out
 
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                ids = [np.append(x, np.uint32(end_id)) for x in encode(part["text"].to_pylist())]
-                keys.append(part["doc_id"])
-                held.extend(ids)
-                waiting += sum(map(len, ids))
-                if waiting >= BLOCK_TOKENS:
-                    yield packed()
-                    waiting = 0
+        for part in pieces(batches, 256):
+            ids = [np.append(x, np.uint32(end_id)) for x in encode(part["text"].to_pylist())]
+            keys.append(part["doc_id"])
+            held.extend(ids)
+            waiting += sum(map(len, ids))
+            if waiting >= BLOCK_TOKENS:
+                yield packed()
+                waiting = 0
         if held:
             yield packed()
 
