@@ -1,9 +1,11 @@
 """Fast exact tokenisation of many texts inside one task.
 
-Byte-pair tokenizers that cut a text at white space before merging give every
-stretch of characters the same ids wherever it stands.  Natural text repeats
-its words, so each distinct stretch is encoded once and the ids of a text are
-put together from there.  The ids are those of encoding the whole text.
+Byte-pair tokenizers that cut a text at white space and between letters and
+punctuation before merging give every stretch of characters the same ids
+wherever it stands.  Natural text repeats its words, so each distinct stretch is
+encoded once and the ids of a text are put together from there.  Stretches that
+are plain words skip the tokenizer's splitting and go straight to its model.
+The ids are those of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -15,11 +17,17 @@ from itertools import chain, pairwise, repeat
 
 import numpy as np
 
-#: A run of blanks with the stretch that follows it; no pre-token crosses its end.
-STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: Latin letters and ASCII punctuation, as parts of a character class.  İ is left out: in lower case it
+#: ends in a combining mark, which joins the punctuation behind it.
+LETTER, MARK = "A-Za-zÀ-ÖØ-öø-įı-ɏ", r"!-/:-@\[-`{-~"
+#: A run of blanks with the stretch that follows it, up to the next blank or, after Latin letters
+#: and digits, up to the next punctuation mark; no pre-token crosses its end.
+STRETCH = re.compile(rf"[ \n]*+[{MARK}]*+[0-9{LETTER}]++(?![^ \n{MARK}])|[ \n]*[^ \n]+|[ \n]+")
+#: A stretch that is one pre-token, spelled letter by letter.
+WORD = re.compile(rf" ?[{LETTER}]+")
 #: White space other than blanks and line feeds may belong to one pre-token with them.
 OTHER_SPACE = re.compile(r"[^\S \n]|[\x85᠎​﻿]")
-PROBE = "It's  a test,\n\n of 12 Words \n and\nlines.  Ça va? (x) \n"
+PROBE = "It's  a non-stop test,\n\n of 12 Words \n and\nlines.  Ça va? (x2), camelCase... 'Où'! \n"
 #: Distinct stretches a worker remembers (about 250 bytes each).  Later ones are encoded
 #: once per chunk of texts; the frequent ones are known by then.
 MEMORY = 1_000_000
@@ -47,15 +55,41 @@ class Encoder:
         self.codes: dict[str, int] = {}
         self.flat = np.empty(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 14, np.int64)
-        self.by_stretch = self._encode([PROBE])[0].tolist() == self._by_stretch([PROBE])[0].tolist()
+        self.model = self.tokenizer.model
+        self.model = self.tokenizer.model
+        self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        given = {c: self._given(c) for c in map(chr, range(0x250)) if c == " " or WORD.fullmatch(c)}
+        self.by_stretch = (self._given(PROBE) == [x for s in STRETCH.findall(PROBE) for x in self._given(s)]
+                           and all(len(x) == 1 for c, x in given.items() if c != " "))
+        # What the model is given for a blank and each letter, if it gets words letter by letter.
+        self.spelling = {ord(c): "".join(x) for c, x in given.items()}
+        self.spells = all(self._given(s) == [s.translate(self.spelling)]
+                          for s in STRETCH.findall(PROBE) if WORD.fullmatch(s))
+
+    def _given(self, text: str) -> list[str]:
+        """What the model is given for a text: its pre-tokens."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        if not self.tokenizer.pre_tokenizer:
+            return [text]
+        return [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _ids(self, stretches: list[str]) -> list[list[int]]:
+        """The ids of each stretch."""
+        words = [self.spells and WORD.fullmatch(s) is not None for s in stretches]
+        others = [s for s, word in zip(stretches, words) if not word]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize = self.model.tokenize
+        return [[x.id for x in tokenize(s.translate(self.spelling))] if word else next(encoded).ids
+                for s, word in zip(stretches, words)]
+
     def _learn(self, stretches: list[str]) -> None:
         """Give new stretches the codes from ``len(self.codes)`` on."""
         known = len(self.codes)
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
+        found = self._ids(stretches)
         ends = self.ends[known] + np.cumsum([len(x) for x in found])
         self.ends = _room(self.ends, known + len(found) + 1)
         self.flat = _room(self.flat, int(ends[-1]))
@@ -92,6 +126,10 @@ class Encoder:
         texts = [t or "" for t in texts]
         if not self.by_stretch:
             return self._encode(texts)
+        # A token added to the vocabulary may go across stretches; texts that hold one are encoded whole.
+        if whole := {i for i, t in enumerate(texts) if any(x in t for x in self.added)}:
+            others = iter(self([t for i, t in enumerate(texts) if i not in whole]))
+            return [self._encode([t])[0] if i in whole else next(others) for i, t in enumerate(texts)]
         sizes = np.cumsum([0, *map(len, texts)]) // CHUNK
         cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
         return [ids for a, b in pairwise(cuts) if a < b for ids in self._by_stretch(texts[a:b])]

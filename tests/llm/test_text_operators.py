@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from remotewell.llm import languages, licenses, mixing, packing, sharding, simhash, token_files, toxicity
+from remotewell.llm import languages, licenses, mixing, packing, sharding, simhash, token_files, tokens, toxicity
 from remotewell.session import run_dir
 
 SCHEMA = "doc_id long, text string, source string, start string, size string"
@@ -37,6 +37,19 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def test_ids_equal_plain_encoding():
+    # Made up: texts that break rules for words, blanks, case or added tokens.
+    texts = ["don't it'sok. 're'll, x'S CamelCase-words",
+             "İstanbul, İ. ıI ſſ. ẞ ß, ŉ! ǅ.", "Éa\u0301b, e\u0301, ΣΑΣ. “foo”, foo“, bar”.",
+             "a_b __x__ x\u0338 <|endoftext|> a<|endoftext|>b, c", "a\tb, c\r\nd!\n\n\nfoo\n bar  baz\n", "日本語, ab日本. abc日,",
+             "x²,y³. ½a 12,5 (3rd)", "", "\n", " ", "word" * 5000 + "!!"]
+    for name in ("word_bpe_49k", "byte_bpe_50k"):
+        encode = tokens.Encoder(tokenizer(f"{name}.json"))
+        assert encode.by_stretch and encode.spells
+        for _ in range(2):  # the second time from memory
+            assert [x.tolist() for x in encode([*texts, None])] == [x.tolist() for x in encode._encode([*texts, ""])]
+
+
 def test_packing_holds_every_token_once(odd, empty):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
