@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from remotewell import streaming, updates
 from remotewell.operators.joins import CheckedDimension, check_dimension
-from remotewell.plans import answers, backfill, etl, extract, indicators, load, profile, survey
+from remotewell.plans import answers, backfill, etl, extract, file_drift, indicators, load, profile, survey
 from remotewell.session import run_dir, work_dir
 from remotewell.sources import live, store, tables
 
@@ -433,6 +433,11 @@ def import_survey_files(spark: SparkSession, folder: str) -> DataFrame:
     return records.where("reason is null").drop("reason", "fields")
 
 
+def survey_file_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the usable records of all survey files with the stored survey."""
+    return file_drift.survey_file_drift(import_survey_files(spark, folder), _survey(spark, folder))
+
+
 def csv_survey_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole survey part on raw CSV exports: import, profile, clean, score, report; returns the enriched survey.
 
