@@ -11,17 +11,15 @@ footer, whose length is the last eight bytes, tells where each section lies.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remotewell.llm.common import key_and_text
+from remotewell.llm.common import filesystem, key_and_text
 from remotewell.llm.perfect_hash import PerfectHash, fingerprint
 from remotewell.llm.tokens import encoder, vocabulary_size
 
@@ -31,11 +29,6 @@ MANIFEST = ("file string, partition int, part int, documents long, tokens long,
             "first_key long, last_key long")
 
 
-def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a Spark path and the path within it."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
-
-
 def write_file(uri: str, keys: pa.Array, ids: list[np.ndarray], dtype: str, attempt: str = "") -> None:
     """Write one file; ``keys`` are ascending, nulls first.  It appears whole or not at all."""
     nulls = keys.null_count

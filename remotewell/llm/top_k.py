@@ -2,7 +2,7 @@
 
 Vector components are whole numbers.  The postings of a shard (which vector has
 which component) are stored in segments by the magnitude of the component,
-largest first.  A search adds up scores segment by segment.  What the segments
+largest first, each with most of what the vectors have left.  A search adds up scores segment by segment.  What the segments
 to come can still add to a score is bounded by the lengths of the query and of
 the vector's remaining part.  Once these bounds prove that few vectors can be
 among the best, exactly those are scored from all their components.
@@ -10,6 +10,8 @@ among the best, exactly those are scored from all their components.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,41 +21,54 @@ from remotewell.llm.vectors import finite_vectors, search_blocks
 SHARD_ROWS = 8192
 #: Mean number of possible members per query at which scoring them costs less than another segment.
 FEW = 32
+#: Part of the vectors' squares that a segment takes at least of what those before it left.
+COVERED = 0.75
+#: Queries scored at once; their scores with a shard stay in the processor's cache.
+TOGETHER = 64
 
 
 def build_segments(ids: np.ndarray, vec: np.ndarray, scale: int) -> dict:
     """The index of a shard: postings by descending impact, and what is left of each vector after each segment."""
     whole = np.floor(vec.astype(np.float64) * scale)
     impact = np.frexp(np.abs(whole))[1]  # the number of binary digits
-    left = (whole * whole).sum(1)
-    segments = []
+    segments, top, most = [], np.inf, (whole * whole).sum()
     for level in np.unique(impact[whole != 0])[::-1]:
-        at = np.flatnonzero((impact == level) & (whole != 0))
-        values = whole.ravel()[at]
-        left = left - np.bincount(at // whole.shape[1], values * values, len(whole))
-        segments.append((at.astype(np.int64), values, np.sqrt(np.maximum(left, 0)) * (1 + 1e-9)))
+        rest = (np.where(impact < level, whole, 0) ** 2).sum(1)
+        if rest.sum() <= (1 - COVERED) * most:
+            at = np.flatnonzero((impact >= level) & (impact < top) & (whole != 0))
+            segments.append((at, whole.ravel()[at], np.sqrt(rest) * (1 + 1e-9)))
+            top, most = level, rest.sum()
     return {"ids": ids, "whole": whole.astype(np.int64), "segments": segments}
 
 
 def search_segments(index: dict, ids: np.ndarray, asked: np.ndarray, k: int, scale: int) -> tuple[np.ndarray, ...]:
     """(query number, id, score) of the ``k`` highest scores of each query, its own row left out."""
     whole, segments = index["whole"], index["segments"]
-    out = []
-    for i in range(0, len(asked), 256):
-        part = np.floor(asked[i:i + 256].astype(np.float64) * scale)
+
+    @cache
+    def dense(segment: int) -> np.ndarray:
+        held = np.zeros(whole.shape)
+        held.ravel()[segments[segment][0]] = segments[segment][1]
+        return held.T
+
+    out, stretches = [], np.arange(0, len(whole), max(1, min(32, len(whole) // (4 * k))))
+    for i in range(0, len(asked), TOGETHER):
+        part = np.floor(asked[i:i + TOGETHER].astype(np.float64) * scale)
         length = np.sqrt((part * part).sum(1))[:, None]
         score = np.zeros((len(part), len(whole)))
-        own = ids[i:i + 256, None] == index["ids"][None, :]
+        own = ids[i:i + TOGETHER, None] == index["ids"][None, :]
         possible = ~own
-        for at, values, left in segments:
-            dense = np.zeros(whole.shape)
-            dense.ravel()[at] = values
-            score += part @ dense.T
+        for segment, (_, _, left) in enumerate(segments):
+            score += part @ dense(segment)
             margin = length * left + 1e-9 * np.abs(score)
-            least = np.where(own, -np.inf, score - margin)
-            if least.shape[1] > k:
-                bar = np.partition(least, -k, axis=1)[:, -k, None]
-                possible = ~own & (score + margin >= bar)
+            least = score - margin
+            least[own] = -np.inf
+            # The best of each stretch of rows are k different rows, so the k-th of them is a lower limit.
+            best = np.maximum.reduceat(least, stretches, axis=1)
+            if best.shape[1] > k:
+                margin += score
+                possible = margin >= np.partition(best, -k, axis=1)[:, -k, None]
+                possible[own] = False
             if possible.sum() <= FEW * len(part):
                 break
         query, row = np.nonzero(possible)

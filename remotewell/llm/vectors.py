@@ -1,8 +1,10 @@
 """Pairing a query set with a table of vectors, block by block.
 
-The table is divided into shards, each turned into an index held in one row, and
-the queries into blocks, each packed into one row.  Every block meets every shard
-in a task of its own, and the best results of each query are merged.
+The table is divided into shards, each turned into an index held in one row.  The
+queries are stored in the work folder, in blocks of one row each.  The task that
+builds an index reads them from there, block by block, so neither indexes nor
+queries are copied for each other.  The best results of each query are merged.
+The work folder must be on a file system that pyarrow knows.
 """
 
 from __future__ import annotations
@@ -13,11 +15,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remotewell.llm.common import filesystem, stored
+
 #: Queries in a block.
 BLOCK = 4096
+#: Most tasks of a search.  Each sends on the best results it has for every query.
+MOST_TASKS = 256
 
 
 def is_finite_vector(vec: str, zero: bool = True) -> Column:
@@ -44,6 +51,15 @@ def _dealt(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
     return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")), groups
 
 
+def stored_blocks(files: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and matrix of every block of queries stored in ``files``, one block in memory at a time."""
+    for file in files:
+        system, path = filesystem(file)
+        with system.open_input_file(path) as source:
+            for batch in pq.ParquetFile(source).iter_batches(1, columns=["block_data"]):
+                yield pickle.loads(batch["block_data"][0].as_py())
+
+
 def search_blocks(vectors: DataFrame, asked: Column, k: int, shard_rows: int,
                   build: Callable[[np.ndarray, np.ndarray], object],
                   search: Callable[[object, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]],
@@ -56,28 +72,29 @@ def search_blocks(vectors: DataFrame, asked: Column, k: int, shard_rows: int,
     score) of candidates.  ``best`` orders scores; ties go to the smaller id.
     """
     held, shards = _dealt(vectors, "shard", shard_rows)
-    queries, blocks = _dealt(vectors.where(asked), "block", BLOCK)
+    queries, _ = _dealt(vectors.where(asked), "block", BLOCK)
 
     def packed(make: Callable[[np.ndarray, np.ndarray], object], name: str) -> Callable:
         def pack(group: pd.DataFrame) -> pd.DataFrame:
             group = group.sort_values("vec_id", kind="stable")
             made = make(group["vec_id"].to_numpy(np.int64), np.stack(group["vec"].to_list()))
-            return pd.DataFrame({name: [group[name].iloc[0]], f"{name}_data": [pickle.dumps(made, protocol=5)]})
+            return pd.DataFrame({f"{name}_data": [pickle.dumps(made, protocol=5)]})
         return pack
 
-    index = held.groupBy("shard").applyInPandas(packed(build, "shard"), "shard int, shard_data binary")
-    asks = queries.groupBy("block").applyInPandas(packed(lambda ids, vec: (ids, vec), "block"),
-                                                  "block int, block_data binary")
-    met = (index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-           .join(asks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), ["shard", "block"]))
+    blocks = stored(queries.groupBy("block").applyInPandas(packed(lambda ids, vec: (ids, vec), "block"),
+                                                           "block_data binary"), "search_queries").inputFiles()
+    # Searching takes far longer than the size of the rows tells, so their number of partitions is set.
+    index = (held.repartition(min(2 * shards, MOST_TASKS), "shard").groupBy("shard")
+             .applyInPandas(packed(build, "shard"), "shard_data binary"))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, block in zip(batch["shard_data"], batch["block_data"]):
-                ids, asking = pickle.loads(block.as_py())
-                query, found, scores = search(pickle.loads(shard.as_py()), ids, asking)
-                yield pa.RecordBatch.from_pydict({"query_id": ids[query], "vec_id": found, "score": scores})
+            for shard in batch["shard_data"]:
+                made = pickle.loads(shard.as_py())
+                for ids, asking in stored_blocks(blocks):
+                    query, found, scores = search(made, ids, asking)
+                    yield pa.RecordBatch.from_pydict({"query_id": ids[query], "vec_id": found, "score": scores})
 
-    found = met.select("shard_data", "block_data").mapInArrow(searched, f"query_id long, vec_id long, score {score}")
+    found = index.mapInArrow(searched, f"query_id long, vec_id long, score {score}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best, "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

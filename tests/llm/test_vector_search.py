@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from remotewell.llm import neighbours, top_k
+from remotewell.llm import neighbours, top_k, vectors
 
 NAN, INF = float("nan"), float("inf")
 
@@ -52,6 +52,20 @@ def test_top_inner_products_are_exact(table):
         assert found["vec_id"].tolist() == best.tolist() and found["score"].tolist() == score[best].tolist()
 
 
+def test_many_shards_and_blocks_meet_without_a_join(table, monkeypatch):
+    df, vec = table
+    monkeypatch.setattr(top_k, "SHARD_ROWS", 200)
+    monkeypatch.setattr(vectors, "BLOCK", 8)
+    found = top_k.top_inner_products(df, F.col("vec_id") % 50 == 0)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    rows, whole = found.toPandas(), np.floor(256 * vec.astype(float)).astype(int)
+    for query, own in rows.groupby("query_id"):
+        score = whole @ whole[query]
+        score[query] = -10**12
+        assert own.sort_values("rank")["vec_id"].tolist() == np.lexsort([np.arange(len(score)), -score])[:5].tolist()
+    assert len(rows) == 150
+
+
 def test_empty_tables_and_few_vectors(table):
     df, _ = table
     for search in (neighbours.nearest_neighbours, top_k.top_inner_products):
