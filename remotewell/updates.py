@@ -1,9 +1,10 @@
 """Bringing live tables up to date: requests to the indicator feed, the merged store, new survey files.
 
 Every answer of the feed, failures included, joins the stored fetches that all
-extraction reports read.  Requests go out a few at a time, and each lot is
-committed when it is answered: a run that was stopped goes on where it ended and
-asks for nothing twice.  Fetched pages are parsed once, into a table beside the
+extraction reports read.  Requests go out in lots, and each lot is committed when
+it is answered: a run that was stopped goes on where it ended and asks for no
+committed page again.  Lots grow with what is answered, so that their number stays
+small however many pages there are.  Fetched pages are parsed once, into a table beside the
 work folder's other results, to which each run adds only new fetches.
 """
 
@@ -23,8 +24,8 @@ from remotewell.sources.feed import Fetch, fetch_pages
 
 #: Turns requests (``code``, ``page`` and maybe more) into answers, adding ``requested_at``, ``status`` and ``body``.
 Answer = Callable[[DataFrame], DataFrame]
-#: Pages requested before the answers are committed.
-TOGETHER = 1000
+#: Pages requested before the answers are committed: so many, or this part of those answered before if that is more.
+TOGETHER, GROWTH = 1000, 1.0
 #: Pages requested of a code before it is known whether it has more.
 AHEAD = 4
 
@@ -56,7 +57,8 @@ def parsed_pages(spark: SparkSession, paths: list[str]) -> DataFrame:
             count = new.count()
             fetches = fetches.join(F.broadcast(new) if count <= BROADCAST_ROW_LIMIT else new, "fetch_id", "left_semi")
         if not earlier or count:
-            earlier = [*earlier, store.commit_version(extract.parse_pages(fetches), root)]
+            # Parsing takes far longer than reading, and a file may hold very many pages: they are dealt out first.
+            earlier = [*earlier, store.commit_version(extract.parse_pages(fetches.repartition("fetch_id")), root)]
         versions += earlier
     return spark.read.schema(PAGES_SCHEMA).parquet(*versions)
 
@@ -91,8 +93,9 @@ def request_pages(spark: SparkSession, tables_folder: str, answer: Answer,
     while True:
         so_far = live.listed(spark, tables_folder).get(OPEN_RUN, [])
         parsed = parsed_pages(spark, so_far) if so_far else spark.createDataFrame([], PAGES_SCHEMA)
+        lot = max(TOGETHER, int(parsed.count() * GROWTH))
         asked = store.commit_version(wanted(parsed).select("code", F.col("page").cast("int").alias("page"), "reason")
-                                     .limit(TOGETHER), f"{tables_folder}/requests")
+                                     .limit(lot), f"{tables_folder}/requests")
         requests = spark.read.schema("code string, page int, reason string").parquet(asked)
         if requests.isEmpty():
             break

@@ -137,6 +137,16 @@ def test_a_failed_page_withdraws_nothing(spark, folder):
     assert [tuple(r) for r in failed.collect()] == [("MH_6", 500, 1)]
 
 
+def test_lots_of_requests_grow_with_what_is_answered(spark, folder, monkeypatch):
+    monkeypatch.setattr(updates, "TOGETHER", 2)
+    feed = spark.createDataFrame([("MH_6", i, _day(6), 200, _page((100 + i, "1", "PRT", 2020))) for i in range(40)], FEED)
+    answer, lots = updates.answers_from_table(feed), []
+    stored, _ = updates.mirror_feed(spark, live.live_tables(spark, folder, "test_lots"), feed,
+                                    lambda requests: (lots.append(requests.count()), answer(requests))[1])
+    assert lots == [2, 2, 4, 8, 16, 8]
+    assert {r.fact_id for r in stored.collect()} >= set(range(100, 140))
+
+
 def test_only_new_fetches_are_parsed(spark, folder, monkeypatch):
     current, parsed = live.live_tables(spark, folder, "test_parsing"), []
     real = updates.extract.parse_pages
