@@ -9,6 +9,7 @@ stays readable until the new one is complete.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -29,6 +30,11 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(str(s.getPath().getParent().toString()) for s in found)
 
 
+def is_version(path: str) -> bool:
+    """Whether ``path`` is a version folder, as ``commit_version`` names them."""
+    return re.search(r"/v=\d{20}-[0-9a-f]{8}/?\Z", path) is not None
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     versions = complete_versions(spark, root)
     return versions[-1] if versions else None

@@ -49,6 +49,9 @@ def parsed_pages(spark: SparkSession, paths: list[str]) -> DataFrame:
     for path in paths:
         root = f"{work_dir(spark)}/parsed_pages/{live.short_key(path)}"
         earlier = store.complete_versions(spark, root)
+        if earlier and store.is_version(path):  # its files never change, so nothing is new
+            versions += earlier
+            continue
         fetches = spark.read.schema(tables.PAYLOADS_SCHEMA).parquet(path)
         new = None
         if earlier:
