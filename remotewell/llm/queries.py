@@ -59,7 +59,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, docs.join(labels, "doc_id").where(fold("doc_id", 5) != 0))
+    examples = docs.select("doc_id", "text", F.length("text").alias("characters")).join(labels, "doc_id")
+    scored = toxicity.score_toxicity(docs, examples.where(fold("doc_id", 5) != 0), characters="characters")
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 

@@ -170,22 +170,25 @@ class BlockMaxIndex:
 
 
 def score_toxicity(docs: DataFrame, examples: DataFrame, key: str = "doc_id", text: str = "text",
-                   label: str = "toxic") -> DataFrame:
+                   label: str = "toxic", characters: str | None = None) -> DataFrame:
     """The toxicity of every document, from 0 to 1.
 
     ``examples`` has texts with a label of 0 or 1 (null: skipped); about as many are
-    used as ``EXAMPLES`` and ``CHARACTERS`` allow, none over ``LONGEST``.  Returns ``doc_id``, ``score`` and
+    used as ``EXAMPLES`` and ``CHARACTERS`` allow, none over ``LONGEST``.  ``characters``
+    names a column of ``examples`` with the length of the text, if there is one: examples
+    joined from two tables can then be counted without moving their texts.  Returns ``doc_id``, ``score`` and
     ``evidence``, the keys of the neighbours, nearest first.  A text that shares
     no term with any example, as a null or empty one, gets the toxic share of all
     examples and has no evidence.  Without examples every score is 0.  Repeated
     rows are kept; other columns are ignored.
     """
     known = examples.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"),
-                            F.col(f"`{label}`").cast("int").alias("label")).where("label is not null")
-    size = F.coalesce(F.length("text"), F.lit(0))
-    known = known.where(size <= LONGEST)
-    rows, characters = known.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-    share = min(1.0, EXAMPLES / max(1, rows), CHARACTERS / max(1, characters))
+                            F.col(f"`{label}`").cast("int").alias("label"),
+                            F.coalesce(F.col(f"`{characters}`") if characters else F.length(F.col(f"`{text}`")),
+                                       F.lit(0)).alias("size")).where("label is not null")
+    known = known.where(F.col("size") <= LONGEST)
+    rows, total = known.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    share = min(1.0, EXAMPLES / max(1, rows), CHARACTERS / max(1, total))
     known = example_terms(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
     order = pc.sort_indices(known, [("doc_id", "ascending"), ("label", "ascending")]).to_numpy()
     names, labels = known["doc_id"].combine_chunks().take(pa.array(order)), known["label"].to_numpy()[order].astype(float)

@@ -228,6 +228,14 @@ def test_toxicity_of_made_up_words(spark, odd, empty):
     assert toxicity.score_toxicity(empty, examples).count() == 0
 
 
+def test_toxicity_takes_the_length_of_examples_from_their_column(spark):
+    """The second example counts as too long, though its text is short: texts are not read to count the examples."""
+    examples = spark.createDataFrame([(1, "one two", 1, 7), (2, "one two", 0, toxicity.LONGEST + 1)],
+                                     "doc_id long, text string, toxic int, n long")
+    found = toxicity.score_toxicity(examples.select("doc_id", "text"), examples, characters="n").collect()
+    assert [r.evidence for r in found] == [[1], [1]]
+
+
 def test_toxicity_learns_rare_words_and_finds_neighbours_of_any_text(spark):
     draw = random.Random(8)
     words = [f"word{i}" for i in range(400)]
