@@ -30,7 +30,7 @@ OTHER_SPACE = re.compile(r"[^\S \n]|[\x85᠎​﻿]")
 PROBE = "It's  a non-stop test,\n\n of 12 Words \n and\nlines.  Ça va? (x2), camelCase... 'Où'! \n"
 #: Distinct stretches a worker remembers (about 250 bytes each).  Later ones are encoded
 #: once per chunk of texts; the frequent ones are known by then.
-MEMORY = 1_000_000
+MEMORY = 400_000
 #: Characters handled at a time.
 CHUNK = 4_000_000
 
