@@ -87,8 +87,12 @@ def follow_links(vec: np.ndarray, place: np.ndarray, links: np.ndarray, asked: n
     seen[:, count] = True
 
     def distances(nodes: np.ndarray) -> np.ndarray:
-        gap = vec[np.minimum(nodes, count - 1)] - asked[:, None, :]
-        return np.where(nodes < count, np.einsum("qnd,qnd->qn", gap, gap), np.inf)
+        # Most places are unused, as most links lead to nodes seen before.
+        out = np.full(nodes.shape, np.inf, vec.dtype)
+        query, column = np.nonzero(nodes < count)
+        gap = vec[nodes[query, column]] - asked[query]
+        out[query, column] = np.einsum("nd,nd->n", gap, gap)
+        return out
 
     nodes = np.full((len(asked), width), count)
     nodes[:, :start.shape[1]] = start[:, :width]

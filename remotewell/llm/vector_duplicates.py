@@ -2,10 +2,10 @@
 
 Equal vectors of a group (a label, say) are one class, compared once.  Classes are
 dealt into shards, each with a graph of its own, and every shard is asked for the
-neighbours of every other shard of its label and of itself.  A search beam that is
-full of links is widened, and so are all beams while an audit, an exact comparison
-of some queries, finds too many links missing.  Where links are so dense that wide
-beams no longer pay, rows are compared exactly.
+neighbours of every other shard of its label and of itself.  A row with links beyond
+half of its search beam may have more, so it is compared exactly with the shard: a
+wider beam would take many times as long.  So are all rows if an audit, an exact comparison
+of some queries, finds too many links missing.
 
 A pair of shards gives, per class, the number of links and the smallest class it is
 connected with there, not the links themselves.  So results stay small even where
@@ -29,8 +29,8 @@ from remotewell.llm.neighbours import build_graph, nearest_nodes
 from remotewell.llm.vectors import is_finite_vector
 
 SHARD_ROWS = 8192
-#: Width of the first search beam, and how much wider each further one is.
-BEAM, WIDER = 32, 4
+#: Width of the search beam, and how many times as many nodes a graph needs for a search to pay.
+BEAM, LEAST_BEAMS = 16, 8
 #: Queries of a shard that are compared exactly, and the share of their links that must be found.
 AUDITED, RECALL = 128, 0.98
 
@@ -49,23 +49,20 @@ def find_links(graph: dict, vec: np.ndarray, asked: np.ndarray, threshold: float
     audited = np.arange(0, len(asked), max(1, len(asked) // AUDITED))
     truth = asked[audited] @ vec.T >= threshold
     nodes, starts = len(graph["vec"]), np.concatenate([[0], graph["ends"][:-1]])
-    left, width = np.arange(len(asked)), BEAM
-    while len(left) and width * WIDER <= nodes:
-        full = np.zeros(len(asked), bool)
-        for i in range(0, len(left), 256):
-            part = left[i:i + 256]
-            near = nearest_nodes(graph, asked[part], width)
-            query, place = np.nonzero(near < nodes)
-            node = near[query, place]
-            count = graph["ends"][node] - starts[node]
-            row = graph["ids"][np.repeat(starts[node] - np.cumsum(count) + count, count) + np.arange(count.sum())]
-            query, place = np.repeat(query, count), np.repeat(place, count)
-            sure = np.einsum("nd,nd->n", asked[part[query]], vec[row]) >= threshold
-            linked[part[query[sure]], row[sure]] = True
-            full[part[query[sure & (place == width - 1)]]] = True
-        checked = ~full[audited]
-        missing = (truth & ~linked[audited])[checked].sum() > (1 - RECALL) * truth[checked].sum()
-        left, width = left if missing else np.flatnonzero(full), width * WIDER
+    full = np.full(len(asked), nodes < BEAM * LEAST_BEAMS)
+    for i in range(0, 0 if full.all() else len(asked), 256):
+        near = nearest_nodes(graph, asked[i:i + 256], BEAM)
+        query, place = np.nonzero(near < nodes)
+        node = near[query, place]
+        count = graph["ends"][node] - starts[node]
+        row = graph["ids"][np.repeat(starts[node] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        query, place = np.repeat(query, count) + i, np.repeat(place, count)
+        sure = np.einsum("nd,nd->n", asked[query], vec[row]) >= threshold
+        linked[query[sure], row[sure]] = True
+        full[query[sure & (place >= BEAM // 2)]] = True
+    checked = ~full[audited]
+    missing = (truth & ~linked[audited])[checked].sum() > (1 - RECALL) * truth[checked].sum()
+    left = np.arange(len(asked)) if missing else np.flatnonzero(full)
     for i in range(0, len(left), 256):
         linked[left[i:i + 256]] = asked[left[i:i + 256]] @ vec.T >= threshold
     return linked

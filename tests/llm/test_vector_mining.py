@@ -86,6 +86,23 @@ def test_a_beam_too_narrow_is_found_by_the_audit(monkeypatch, vectors):
     assert (linked & truth).sum() >= 0.98 * truth.sum() and not (linked & ~truth).any()
 
 
+def test_dense_rows_are_searched_once(monkeypatch, vectors):
+    """Wider and wider beams for rows with many links took far longer than comparing these exactly."""
+    vec = np.unique(vectors[0].astype(float), axis=0)
+    shard, graph = duplicates.build_shard(np.arange(len(vec)), vec, np.ones(len(vec), np.int64))
+    real, asked = duplicates.nearest_nodes, []
+
+    def counted(graph, rows, width):
+        asked.append(len(rows) * width)
+        return real(graph, rows, width)
+
+    monkeypatch.setattr(duplicates, "nearest_nodes", counted)
+    linked = duplicates.find_links(graph, shard["vec"], shard["vec"], 0.93)
+    truth = shard["vec"] @ shard["vec"].T >= 0.93
+    assert truth.sum(1).max() > 100 and (linked & truth).sum() >= 0.98 * truth.sum()
+    assert 0 < sum(asked) <= 32 * len(vec)
+
+
 def _mined(vec: np.ndarray, label: np.ndarray, anchors: range) -> list[tuple]:
     whole = np.floor(256 * vec.astype(float)).astype(int)
     out = []
