@@ -144,6 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
                 waiting = 0
         if held:
             yield packed()
+        encode.forget()
 
     return rows.mapInArrow(pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, "
                                  "sequence_id long, offset long")

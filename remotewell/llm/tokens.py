@@ -52,10 +52,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.codes: dict[str, int] = {}
-        self.flat = np.empty(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)
-        self.model = self.tokenizer.model
+        self.forget()
         self.model = self.tokenizer.model
         self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         given = {c: self._given(c) for c in map(chr, range(0x250)) if c == " " or WORD.fullmatch(c)}
@@ -66,6 +63,12 @@ class Encoder:
         self.spells = all(self._given(s) == [s.translate(self.spelling)]
                           for s in STRETCH.findall(PROBE) if WORD.fullmatch(s))
 
+    def forget(self) -> None:
+        """Give back the memory of all stretches; the worker that holds the encoder lives on."""
+        self.codes: dict[str, int] = {}
+        self.flat = np.empty(1 << 16, np.uint32)
+        self.ends = np.zeros(1 << 14, np.int64)
+
     def _given(self, text: str) -> list[str]:
         """What the model is given for a text: its pre-tokens."""
         if self.tokenizer.normalizer:

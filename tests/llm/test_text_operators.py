@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -70,6 +71,18 @@ def test_packing_holds_every_token_once(odd, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_workers_keep_no_stretches_after_packing(odd):
+    """Python workers are used again by later queries, which need the memory."""
+    path = tokenizer("word_bpe_49k.json")
+
+    def remembered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(tokens.encoder(path).codes)] * batch.num_rows})
+
+    packing.pack_documents(odd, path).collect()
+    assert odd.select("doc_id").mapInArrow(remembered, "n long").agg({"n": "max"}).first()[0] == 0
+
+
 def test_packing_leaves_little_padding():
     lengths = np.random.default_rng(1).integers(1, 3000, 2000)
     _, _, size, sequence, _ = packing.pack_block(lengths)
