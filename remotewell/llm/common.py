@@ -36,7 +36,10 @@ def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back: computed once, safe from lost executors."""
+    """``df`` written to the shared work folder and read back: computed once, safe from lost executors.
+
+    The copy stays as long as the results that are read from it, so it is packed more tightly than by default.
+    """
     path = f"{run_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
