@@ -51,6 +51,33 @@ def test_ids_equal_plain_encoding():
             assert [x.tolist() for x in encode([*texts, None])] == [x.tolist() for x in encode._encode([*texts, ""])]
 
 
+def test_stretches_end_where_no_token_crosses():
+    texts = ["a.b  c", "", "é...x\n\n 12y… z.b", ".", "x×,y İ,z Ɏ,z \n"]
+    found, ends = tokens.stretches(texts)
+    assert found.to_pylist() == ["a", ".b", "  c", "é", "...x", "\n\n 12y…", " z", ".b", ".", "x×,y", " İ,z", " Ɏ", ",z", " \n"]
+    assert ends.tolist() == [3, 3, 8, 9, 14]
+    assert [len(x) for x in tokens.stretches(["", ""])] == [0, 2]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
+def test_new_words_reach_the_model_many_at_a_time(name):
+    # Made-up words.
+    words = [" " * (i % 2) + "".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyzéßŁ", k=1 + i % 12)) for i in range(1000)]
+    encode = tokens.Encoder(tokenizer(f"{name}.json"))
+    calls, lines = [], encode.lines
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return lines.encode_batch_fast(texts, **options)
+
+    encode.lines = Counted()
+    ids, ends = encode._word_ids(words)
+    plain = [encode.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == plain
+    assert len(calls) <= len(words) // 100
+
+
 def test_packing_holds_every_token_once(odd, empty):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
